@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.plans import catalogue, cohort, ingest, matrix, outcomes, panel
+from cohortlab.plans import cohort, evaluation, explore, ingest, latent, matrix, network, outcomes, panel, profiling
 from cohortlab.plans.context import Extracts, drop_cohort
 from cohortlab.sources import store, tables
 
@@ -99,7 +99,7 @@ def entrants_per_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_marks(spark: SparkSession, data_dir: str, cohort_year: int = COHORT) -> DataFrame:
     """Parsed marks of cohort members, advanced entrants removed."""
-    return drop_cohort(Extracts(spark, data_dir).chain(cohort_year).cohort_marks.drop("cohort"))
+    return drop_cohort(Extracts(spark, data_dir).chain(cohort_year).cohort_marks)
 
 
 def advanced_entrants(spark: SparkSession, data_dir: str, cohort_year: int = COHORT) -> DataFrame:
@@ -226,5 +226,305 @@ def multi_cohort_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame
 def export_threshold_family(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the sixteen semicolon datasets (raw and banded per threshold); return the manifest."""
     target = out_dir or store.new_version_path(spark, "matrix_exports")
-    manifest = matrix.export_threshold_family(drop_cohort(_matrix(spark, data_dir)), target)
+    manifest = matrix.export_threshold_family(_matrix(spark, data_dir), target)
     return manifest.drop("path")
+
+
+# ---------------------------------------------------------------- exploration of marks
+
+
+def repeat_distribution(spark: SparkSession, data_dir: str, cohort_year: int = COHORT) -> DataFrame:
+    """Student-module pairs per number of attempts, over the cleaned cohort marks."""
+    return drop_cohort(explore.repeat_distribution(Extracts(spark, data_dir).chain(cohort_year).clean))
+
+
+def repeat_rate_per_module(spark: SparkSession, data_dir: str, cohort_year: int = COHORT) -> DataFrame:
+    """Attempts, repeats and students per course code of the cleaned cohort marks."""
+    return drop_cohort(explore.repeat_rate_per_module(Extracts(spark, data_dir).chain(cohort_year).clean))
+
+
+def mark_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status codes found in the final-mark column, with description and counts."""
+    x = Extracts(spark, data_dir)
+    return explore.mark_code_audit(x.marks, x.mark_codes)
+
+
+def recode_bursary_marks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final marks recoded under the bursary policy of the status-code table."""
+    x = Extracts(spark, data_dir)
+    return explore.recode_bursary_marks(x.marks, x.mark_codes)
+
+
+def term_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last term of the parsed marks and of the enrolment panel."""
+    x = Extracts(spark, data_dir, materialize=False)
+    return explore.term_bounds(x.marks, x.panel)
+
+
+def session_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranked frequencies of session descriptions and course codes."""
+    return explore.session_counts(Extracts(spark, data_dir).marks)
+
+
+def frequent_courses_per_term(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Course codes with more than 10, 30 and 50 rows in a term."""
+    return explore.frequent_courses_per_term(Extracts(spark, data_dir).marks)
+
+
+def mark_run_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running count of rows with a mark of at least 10, in file order."""
+    return explore.mark_run_segments(Extracts(spark, data_dir).marks)
+
+
+def approx_module_support(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct students and exact rows per term and course code."""
+    return explore.approx_module_support(Extracts(spark, data_dir).marks)
+
+
+def extract_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data-quality counts per extract file; written as a table."""
+    x = Extracts(spark, data_dir)
+    report = explore.extract_quality_report(x.raw(tables.ENROLMENT_LINES), x.raw(tables.MARK_ROWS))
+    return store.write_table(report, "extract_quality")
+
+
+def class_feature_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean best mark per well-supported module and outcome class."""
+    return drop_cohort(profiling.class_feature_means(_matrix(spark, data_dir, keep_discontinued=True)))
+
+
+# ---------------------------------------------------------------- profiling
+
+
+def _state_model(spark: SparkSession, data_dir: str, support: int = profiling.STATE_SUPPORT) -> profiling.StateModel:
+    x = Extracts(spark, data_dir)
+    m = drop_cohort(_matrix(spark, data_dir, keep_discontinued=True)).withColumn("cohort", F.lit(COHORT))
+    model = profiling.module_states(m, support)
+    states = x.stage(model.states, "module_states")
+    population = x.stage(model.population, "state_population")
+    return profiling.StateModel(states, population)
+
+
+def module_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed band of each well-supported module per labelled student (``*`` implied)."""
+    return _state_model(spark, data_dir).states
+
+
+def state_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contingency counts of module state by outcome class, with shares."""
+    return profiling.state_distributions(_state_model(spark, data_dir))
+
+
+def _profile(spark, data_dir):
+    model = _state_model(spark, data_dir)
+    dist = Extracts(spark, data_dir).stage(profiling.state_distributions(model), "state_distributions")
+    return model, dist
+
+
+def mutual_information_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Modules ranked by mutual information of their state with the outcome."""
+    model, dist = _profile(spark, data_dir)
+    return profiling.mutual_information_ranking(dist, model.n_students(), len(model.class_list()))
+
+
+def g_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likelihood-ratio test of independence of module state and outcome."""
+    model, dist = _profile(spark, data_dir)
+    k = len(model.class_list())
+    ranking = profiling.mutual_information_ranking(dist, model.n_students(), k)
+    return profiling.g_test(ranking, dist, model.n_students(), k)
+
+
+def binary_mutual_information(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mutual information of module state with each class against the rest."""
+    model, dist = _profile(spark, data_dir)
+    return profiling.binary_mutual_information(dist, model.n_students(), model.class_list())
+
+
+def class_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Modal state, its share and Bayes factor per module and class."""
+    return profiling.class_profiles(_profile(spark, data_dir)[1])
+
+
+def max_variations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """States rising and falling most against the population per module and class."""
+    return profiling.max_variations(_profile(spark, data_dir)[1])
+
+
+def equal_width_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five equal-width right-closed bins of each module's marks."""
+    return drop_cohort(profiling.equal_width_bins(_matrix(spark, data_dir, keep_discontinued=True)))
+
+
+# ---------------------------------------------------------------- networks
+
+
+def feature_pair_information(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mutual information of every pair of well-supported modules, ``*`` included."""
+    return network.feature_pair_information(_state_model(spark, data_dir))
+
+
+def dependency_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chow-Liu tree over modules rooted at the smallest module code."""
+    model = _state_model(spark, data_dir)
+    info = Extracts(spark, data_dir).stage(network.feature_pair_information(model), "pair_information")
+    return network.dependency_tree(model, info)
+
+
+def tan_structure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tree-augmented naive Bayes structure around the outcome."""
+    return network.tan_structure(_state_model(spark, data_dir))
+
+
+def conditional_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smoothed P(state | parent state) along the dependency tree."""
+    model = _state_model(spark, data_dir)
+    x = Extracts(spark, data_dir)
+    info = x.stage(network.feature_pair_information(model), "pair_information")
+    tree = x.stage(network.dependency_tree(model, info), "dependency_tree")
+    return network.conditional_tables(model, tree)
+
+
+def _tan(spark, data_dir):
+    model = _state_model(spark, data_dir)
+    x = Extracts(spark, data_dir)
+    structure = x.stage(network.tan_structure(model), "tan_structure")
+    return model, structure
+
+
+def tan_conditional_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smoothed P(state | class, parent state) of the tree-augmented network."""
+    model, structure = _tan(spark, data_dir)
+    return network.tan_conditional_tables(model, structure)
+
+
+def predict_outcome_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Naive Bayes class probabilities and predicted class for every student."""
+    return network.predict_naive_bayes(_state_model(spark, data_dir))
+
+
+def predict_outcome_tan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tree-augmented Bayes class probabilities and predicted class for every student."""
+    model, structure = _tan(spark, data_dir)
+    cpt = Extracts(spark, data_dir).stage(network.tan_conditional_tables(model, structure), "tan_tables")
+    return network.predict_tan(model, structure, cpt)
+
+
+# ---------------------------------------------------------------- latent classes
+
+
+def _clusters(spark, data_dir):
+    model = _state_model(spark, data_dir)
+    x = Extracts(spark, data_dir)
+    info = x.stage(network.feature_pair_information(model), "pair_information")
+    n = model.population.count()
+    groups = x.stage(latent.variable_clusters(info, model.states, n), "variable_clusters")
+    return model, groups
+
+
+def variable_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Disjoint groups (at most six) of mutually dependent modules."""
+    return _clusters(spark, data_dir)[1]
+
+
+def _latent(spark, data_dir, k: int = 3, trials: int = 10):
+    model, groups = _clusters(spark, data_dir)
+    x = Extracts(spark, data_dir)
+    multi = groups.where(F.col("factor_size") > 1)
+    students, counts, blanks = latent.factor_patterns(model, multi)
+    counts = x.stage(counts, "factor_patterns")
+    fits = x.stage(latent.latent_class_trials(counts, k=k, trials=trials), "latent_trials")
+    return model, groups, students, counts, blanks, fits
+
+
+def latent_class_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Single EM fit (seed 31) of a three-class latent variable per module group:
+    the pattern posteriors of each factor."""
+    model, groups = _clusters(spark, data_dir)
+    multi = groups.where(F.col("factor_size") > 1)
+    _, counts, _ = latent.factor_patterns(model, multi)
+    fits = latent.latent_class_trials(counts, k=3, trials=1)
+    return fits.select("factor", "pattern", "n", "cluster", "posterior", "loglik", "n_params", "iterations")
+
+
+def latent_class_select(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten EM trials per module group under purity and size limits; the best trial per group."""
+    fits = _latent(spark, data_dir)[5]
+    return latent.select_trials(fits)
+
+
+def cluster_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most probable latent class per student and factor, and each class's share."""
+    model, groups, students, counts, blanks, fits = _latent(spark, data_dir)
+    factors = [r["factor"] for r in groups.where(F.col("factor_size") > 1).select("factor").distinct().collect()]
+    return latent.cluster_assignments(students, blanks, latent.best_fit(fits), model.population, sorted(factors))
+
+
+def cluster_purity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purity and neighbourhood of each latent class, and size-weighted average purity."""
+    fits = _latent(spark, data_dir)[5]
+    return latent.cluster_purity(latent.best_fit(fits))
+
+
+def model_fit_indices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Table fit, deviance and cells per state of each selected latent model."""
+    _, _, _, counts, _, fits = _latent(spark, data_dir)
+    return latent.model_fit_indices(latent.best_fit(fits), counts, 3)
+
+
+def latent_factor_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Module states with each module group replaced by its latent class."""
+    model, groups, students, counts, blanks, fits = _latent(spark, data_dir)
+    factors = [r["factor"] for r in groups.where(F.col("factor_size") > 1).select("factor").distinct().collect()]
+    assigned = latent.cluster_assignments(students, blanks, latent.best_fit(fits), model.population, sorted(factors))
+    return latent.latent_factor_features(model, groups, assigned)
+
+
+# ---------------------------------------------------------------- evaluation
+
+
+def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.read_table(spark, data_dir, tables.OUTCOME_SCORES)
+
+
+def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted against actual outcome per model run, with recall and precision shares."""
+    return evaluation.confusion_matrix(_scores(spark, data_dir))
+
+
+def roc_gini(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AUC and Gini indices of each class's probability per run."""
+    return evaluation.roc_gini(_scores(spark, data_dir))
+
+
+def lift_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean cumulative lift, its perfect value and their ratio per run and class."""
+    return evaluation.lift_index(_scores(spark, data_dir))
+
+
+def calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted against observed rate in ten probability bins, and the calibration index."""
+    return evaluation.calibration(_scores(spark, data_dir))
+
+
+def log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Binary log-loss per class and overall log-loss per run."""
+    return evaluation.log_loss(_scores(spark, data_dir))
+
+
+def score_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation, R² and RMSE of each class's probability against the 0/1 outcome."""
+    return evaluation.score_errors(_scores(spark, data_dir))
+
+
+def evaluation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class-size-weighted and plain means of the per-class metrics per run."""
+    return evaluation.evaluation_summary(_scores(spark, data_dir))
+
+
+def train_and_evaluate_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Naive Bayes on module states, scored on the same students (written), then evaluated."""
+    pred = network.predict_naive_bayes(_state_model(spark, data_dir))
+    scores = pred.select(F.lit("naive_bayes").alias("run_id"), "student_id", "actual", "class_label", "p")
+    written = store.write_table(scores, "naive_bayes_scores")
+    return evaluation.evaluation_summary(written)

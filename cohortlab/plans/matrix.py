@@ -55,25 +55,25 @@ def feature_support(matrix: DataFrame) -> DataFrame:
 def prune_sparse_features(matrix: DataFrame, threshold: int = 10) -> DataFrame:
     """Cells of features with support of at least ``threshold``."""
     kept = feature_support(matrix).where(F.col("support") >= threshold).select("cohort", "feature")
-    return matrix.join(kept, ["cohort", "feature"], "left_semi")
+    return matrix.join(kept, ["cohort", "feature"], "left_semi").select(*matrix.columns)
 
 
 def threshold_shapes(matrix: DataFrame, thresholds: Iterable[int] = THRESHOLDS) -> DataFrame:
     """Students and features kept at each support threshold.
 
-    The support table has one row per feature; it is crossed with the short
-    threshold list and counted, so the matrix is scanned once.
+    The support table has one row per feature; each row is expanded over the
+    short threshold list and counted, so the matrix is scanned once.
     """
-    spark = matrix.sparkSession
-    ts = spark.createDataFrame([(int(t),) for t in thresholds], "threshold int")
+    ts = [int(t) for t in thresholds]
     support = feature_support(matrix)
     counts = (
-        support.join(F.broadcast(ts), F.col("support") >= F.col("threshold"))
+        support.select("cohort", "support", F.explode(F.array(*[F.lit(t) for t in ts])).alias("threshold"))
+        .where(F.col("support") >= F.col("threshold"))
         .groupBy("cohort", "threshold")
         .agg(F.count(F.lit(1)).alias("n_features"))
     )
     students = matrix.groupBy("cohort").agg(F.countDistinct("student_id").alias("n_students"))
-    grid = students.crossJoin(F.broadcast(ts))
+    grid = students.select("cohort", "n_students", F.explode(F.array(*[F.lit(t) for t in ts])).alias("threshold"))
     shaped = grid.join(counts, ["cohort", "threshold"], "left")
     return shaped.select(
         "cohort", "threshold", "n_students", F.coalesce("n_features", F.lit(0)).cast("bigint").alias("n_features")
@@ -115,7 +115,11 @@ def export_threshold_family(
     Expects one cohort; filter ``matrix`` first.
     """
     spark = matrix.sparkSession
-    support = {r["feature"]: r["support"] for r in feature_support(matrix).collect()}
+    matrix = matrix.drop("cohort")
+    support = {
+        r["feature"]: r["support"]
+        for r in matrix.groupBy("feature").agg(F.count(F.lit(1)).alias("support")).collect()
+    }
     features = sorted(support)
     cells = matrix.select(
         "student_id",
