@@ -5,7 +5,7 @@ component picks its best outgoing edge under a strict total order, and the
 picked edges merge components. The result equals Kruskal's greedy choice for
 the same order. ``orient_tree`` roots each tree with an Euler tour and list
 ranking by pointer jumping. Both take a logarithmic number of rounds, each a
-few joins; the round results are checkpointed to keep plans short.
+few joins; the round results are written and read back to keep plans short.
 """
 
 from __future__ import annotations
@@ -15,10 +15,18 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlab.sources import store
+
 
 def _cut(df: DataFrame) -> DataFrame:
-    """Materialise a round's result in the checkpoint folder."""
-    return df.checkpoint(eager=True)
+    """Materialise a round's result as a table in the shared output folder.
+
+    Reading a written table back starts the next round from a fresh scan. A
+    Dataset checkpoint would also cut the lineage, but it keeps the inferred
+    constraints of the plan it came from, and those grow with every round of
+    pointer jumping until planning dominates the run.
+    """
+    return store.write_table(df, "stages/tree_rounds")
 
 
 def _edge_key() -> F.Column:

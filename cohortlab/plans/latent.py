@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.functions.stats import chi2_sf
 from cohortlab.plans.profiling import NOT_TAKEN, StateModel
+from cohortlab.sources import store
 
 MAX_GROUP = 6
 MIN_SIGNIFICANCE = 0.01
@@ -29,6 +30,11 @@ SEP = "|"
 # ---------------------------------------------------------------- variable clusters
 
 
+def _cut(df: DataFrame) -> DataFrame:
+    """Write one merge round as a table and read it back, so rounds start from a fresh scan."""
+    return store.write_table(df, "stages/cluster_rounds")
+
+
 def variable_clusters(
     pair_info: DataFrame,
     states: DataFrame,
@@ -55,8 +61,9 @@ def variable_clusters(
         .withColumn("p", chi2_sf(F.col("g"), F.col("df")))
         .where(F.col("p") < alpha)
         .select(F.col("feature_a").alias("a"), F.col("feature_b").alias("b"), F.col("mi").alias("w"))
-    ).checkpoint(eager=True)
-    group = states.select("feature").distinct().withColumn("grp", F.col("feature")).checkpoint(eager=True)
+    )
+    edges = _cut(edges)
+    group = _cut(states.select("feature").distinct().withColumn("grp", F.col("feature")))
     while True:
         sizes = group.groupBy("grp").agg(F.count(F.lit(1)).alias("size"))
         ge = (
@@ -76,13 +83,11 @@ def variable_clusters(
             "ga", F.col("m.gb").alias("gb")
         )
         mutual = best.alias("x").join(best.alias("y"), (F.col("x.gb") == F.col("y.ga")) & (F.col("y.gb") == F.col("x.ga")))
-        merge = mutual.select(F.col("x.ga").alias("grp"), F.least("x.ga", "x.gb").alias("new")).checkpoint(eager=True)
+        merge = _cut(mutual.select(F.col("x.ga").alias("grp"), F.least("x.ga", "x.gb").alias("new")))
         if merge.isEmpty():
             break
-        group = (
-            group.join(merge, "grp", "left")
-            .select("feature", F.coalesce(F.col("new"), F.col("grp")).alias("grp"))
-            .checkpoint(eager=True)
+        group = _cut(
+            group.join(merge, "grp", "left").select("feature", F.coalesce(F.col("new"), F.col("grp")).alias("grp"))
         )
     sizes = group.groupBy("grp").agg(F.count(F.lit(1)).alias("factor_size"))
     named = sizes.withColumn(

@@ -280,8 +280,10 @@ def predict_naive_bayes(model: StateModel) -> DataFrame:
     )
     star = q.where(F.col("state") == NOT_TAKEN).select("class", "feature", F.col("lq").alias("lq_star"))
     n_total = tables.sizes.agg(F.sum("size")).scalar()
-    base = star.groupBy("class").agg(F.sum("lq_star").alias("base")).join(tables.sizes, "class")
-    base = base.select("class", (F.col("base") + F.log(F.col("size") / n_total)).alias("base"))
+    star_sums = star.groupBy("class").agg(F.sum("lq_star").alias("s"))
+    base = tables.sizes.join(star_sums, "class", "left").select(
+        "class", (F.coalesce(F.col("s"), F.lit(0.0)) + F.log(F.col("size") / n_total)).alias("base")
+    )
     delta = q.where(F.col("state") != NOT_TAKEN).join(star, ["class", "feature"]).select(
         "class", "feature", "state", (F.col("lq") - F.col("lq_star")).alias("d")
     )

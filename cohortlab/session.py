@@ -7,6 +7,8 @@ overrides a checkpoint folder that the cluster already names.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 RECOMMENDED_CONF = {
@@ -50,6 +52,10 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     target = configured or fallback
+    if not target and sc.master.startswith("local"):
+        # A local session has one machine, so a private temporary folder is
+        # shared by every task. A cluster must name a shared folder instead.
+        target = tempfile.mkdtemp(prefix="cohortlab-ckpt-")
     if not target:
         raise RuntimeError(
             "no checkpoint folder: set spark.checkpoint.dir to a shared folder"
