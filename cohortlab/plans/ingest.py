@@ -169,3 +169,25 @@ def parse_outcome_scores(scores: DataFrame, tolerance: float = 0.001) -> tuple[D
         (F.abs(F.col("p_sum") - 1) <= tolerance).alias("sum_ok"),
     )
     return good, invalid.unionByName(conflicting)
+
+
+# The parsed mark rows stated in SQL over the raw ``mark_rows`` table: one row
+# per file line, marks as plain decimals or null, the file's year and the
+# late-row flag, rows without a student number left out.
+PARSED_MARKS_SQL = r"""
+SELECT file_name, line_no, student_id, term, file_term, course_code, session_desc,
+       semester_mark, final_mark, term < file_term AS is_late, captured_at
+FROM (
+    SELECT file_name, line_no, student_id, term,
+           CAST(NULLIF(regexp_extract(file_name, 'marks/([0-9]{4})', 1), '') AS INTEGER) AS file_term,
+           course_code, session_desc,
+           CASE WHEN regexp_full_match(trim(semester_mark), '[0-9]+(\.[0-9]+)?')
+                THEN CAST(trim(semester_mark) AS DOUBLE) END AS semester_mark,
+           CASE WHEN regexp_full_match(trim(final_mark), '[0-9]+(\.[0-9]+)?')
+                THEN CAST(trim(final_mark) AS DOUBLE) END AS final_mark,
+           captured_at,
+           row_number() OVER (PARTITION BY file_name, line_no ORDER BY captured_at) AS copy_no
+    FROM mark_rows
+) AS lines
+WHERE copy_no = 1 AND student_id IS NOT NULL
+"""
