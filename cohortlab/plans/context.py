@@ -87,7 +87,13 @@ class CohortChain:
     @cached_property
     def _cohort_marks(self):
         members = self.history.select("cohort", "student_id").distinct()
-        kept, advanced = marks.cohort_marks(self.x.marks, members)
+        # Repeated loads of a line are exact copies, so the raw rows can be cut
+        # to the members' rows before they are deduplicated: only the cohort's
+        # rows are shuffled, never the whole mark table.
+        member_ids = members.select("student_id").distinct()
+        rows = self.x.raw(tables.MARK_ROWS).join(member_ids, "student_id", "left_semi")
+        parsed = ingest.parse_mark_rows(rows)[0]
+        kept, advanced = marks.cohort_marks(parsed, members)
         return self.x.stage(kept, "cohort_marks"), advanced
 
     @property
