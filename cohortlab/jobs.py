@@ -528,3 +528,24 @@ def train_and_evaluate_outcome_model(spark: SparkSession, data_dir: str) -> Data
     scores = pred.select(F.lit("naive_bayes").alias("run_id"), "student_id", "actual", "class_label", "p")
     written = store.write_table(scores, "naive_bayes_scores")
     return evaluation.evaluation_summary(written)
+
+
+def holdout_outcome_evaluation(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
+    """Naive Bayes evaluated in-sample and on held-out students.
+
+    One fifth of the students (by a hash of the student number) is held out;
+    the model trained on the rest scores them. Run ``naive_bayes_in_sample``
+    is trained and scored on everyone, run ``naive_bayes_holdout`` only on the
+    held-out students, so the gap between the two shows how much the in-sample
+    report overstates accuracy. Returns the evaluation summary of both runs.
+    """
+    model = _state_model(spark, data_dir)
+    train, test = network.holdout_split(model, folds)
+    base, delta, classes = network.naive_bayes_tables(train)
+    held = network.score_naive_bayes(base, delta, classes, test.states, test.population)
+    full = network.predict_naive_bayes(model)
+    cols = ["run_id", "student_id", "actual", "class_label", "p"]
+    scores = full.withColumn("run_id", F.lit("naive_bayes_in_sample")).select(*cols).unionByName(
+        held.withColumn("run_id", F.lit("naive_bayes_holdout")).select(*cols)
+    )
+    return evaluation.evaluation_summary(Extracts(spark, data_dir).stage(scores, "holdout_scores"))

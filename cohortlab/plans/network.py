@@ -262,18 +262,25 @@ def _normalise(log_scores: DataFrame, population: DataFrame) -> DataFrame:
     )
 
 
-def predict_naive_bayes(model: StateModel) -> DataFrame:
-    """Naive Bayes class probabilities for every student (trained on all of them).
+def naive_bayes_tables(model: StateModel) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Naive Bayes trained on the students of ``model``: ``(base, delta, classes)``.
 
-    q(x|c) = (n(x, c) + 1) / (size(c) + r); a student's log score is the all-``*``
-    baseline of the class plus, for each observed state, the change from ``*``
-    to that state. The per-class tables are small and broadcast.
+    q(x|c) = (n(x, c) + 1) / (size(c) + r). ``base`` (class, base) is the log
+    prior plus the log q of the all-``*`` student; ``delta`` (class, feature,
+    state, d) is the change of log q from ``*`` to an observed state. Both are
+    per class and kept feature, so they are small and broadcast when scoring.
     """
     tables = PairTables(model, conditional=True)
     occ = _occurring_states(tables)
     marg = tables.marginals()
+    # ``*`` gets a row even when every student took the feature: the scores
+    # below are differences from it, and it must not drop the feature.
+    r = occ.select("feature", "r").distinct()
+    grid = occ.select("feature", "state", "r").unionByName(
+        r.select("feature", F.lit(NOT_TAKEN).alias("state"), "r")
+    ).distinct()
     q = (
-        occ.select("feature", "state", "r", F.explode(F.array(*[F.lit(c) for c in tables.classes])).alias("class"))
+        grid.select("feature", "state", "r", F.explode(F.array(*[F.lit(c) for c in tables.classes])).alias("class"))
         .join(marg, ["class", "feature", "state"], "left")
         .join(F.broadcast(tables.sizes), "class")
         .select("class", "feature", "state", F.log((F.coalesce(F.col("n"), F.lit(0)) + 1) / (F.col("size") + F.col("r"))).alias("lq"))
@@ -287,13 +294,49 @@ def predict_naive_bayes(model: StateModel) -> DataFrame:
     delta = q.where(F.col("state") != NOT_TAKEN).join(star, ["class", "feature"]).select(
         "class", "feature", "state", (F.col("lq") - F.col("lq_star")).alias("d")
     )
-    per = model.states.select("student_id", "feature", "state").join(F.broadcast(delta), ["feature", "state"])
+    return base, delta, tables.classes
+
+
+def score_naive_bayes(
+    base: DataFrame, delta: DataFrame, classes: list[str], states: DataFrame, population: DataFrame
+) -> DataFrame:
+    """Class probabilities of the ``population`` students from trained tables.
+
+    A state that did not occur in training has no ``delta`` row and scores as
+    not taken.
+    """
+    per = states.select("student_id", "feature", "state").join(F.broadcast(delta), ["feature", "state"])
     sums = per.groupBy("student_id", "class").agg(F.sum("d").alias("d"))
-    grid = _student_classes(model, tables.classes).join(F.broadcast(base), "class")
+    grid = population.select("student_id", F.explode(F.array(*[F.lit(c) for c in classes])).alias("class"))
+    grid = grid.join(F.broadcast(base), "class")
     scores = grid.join(sums, ["student_id", "class"], "left").select(
         "student_id", F.col("class").alias("class_label"), (F.col("base") + F.coalesce(F.col("d"), F.lit(0.0))).alias("log_score")
     )
-    return _normalise(scores, model.population)
+    return _normalise(scores, population)
+
+
+def predict_naive_bayes(model: StateModel) -> DataFrame:
+    """Naive Bayes class probabilities for every student, trained on all of them.
+
+    A student's log score is the all-``*`` baseline of the class plus, for each
+    observed state, the change from ``*`` to that state.
+    """
+    base, delta, classes = naive_bayes_tables(model)
+    return score_naive_bayes(base, delta, classes, model.states, model.population)
+
+
+def holdout_split(model: StateModel, folds: int = 5, fold: int = 0) -> tuple[StateModel, StateModel]:
+    """(training, held-out) models: a student is held out when a hash of their id
+    falls in ``fold`` of ``folds``, so the split is stable across runs and machines."""
+    held = F.pmod(F.xxhash64("student_id"), F.lit(folds)) == fold
+    test_ids = model.population.where(held).select("student_id")
+    train = StateModel(
+        model.states.join(test_ids, "student_id", "left_anti"), model.population.join(test_ids, "student_id", "left_anti")
+    )
+    test = StateModel(
+        model.states.join(test_ids, "student_id", "left_semi"), model.population.join(test_ids, "student_id", "left_semi")
+    )
+    return train, test
 
 
 def predict_tan(model: StateModel, structure: DataFrame, cpt: DataFrame) -> DataFrame:

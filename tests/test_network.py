@@ -165,3 +165,49 @@ def test_naive_bayes_with_no_kept_feature_scores_priors(spark):
     got = {(r["student_id"], r["class_label"]): r["p"] for r in network.predict_naive_bayes(profiling.StateModel(states, population)).collect()}
     assert len(got) == 6
     assert got[(3, "X")] == pytest.approx(2 / 3) and got[(3, "Y")] == pytest.approx(1 / 3)
+
+
+def test_holdout_naive_bayes_against_brute_force(made_up):
+    model, classes, full = made_up
+    train, test = network.holdout_split(model, folds=3)
+    train_ids = {r["student_id"] for r in train.population.collect()}
+    test_ids = {r["student_id"] for r in test.population.collect()}
+    assert train_ids and test_ids and not train_ids & test_ids and train_ids | test_ids == set(full)
+    base, delta, cls = network.naive_bayes_tables(train)
+    got = {(r["student_id"], r["class_label"]): r["p"] for r in network.score_naive_bayes(base, delta, cls, test.states, test.population).collect()}
+    n = len(train_ids)
+    size = {c: sum(1 for s in train_ids if classes[s] == c) for c in CLASSES}
+    seen = {f: {full[s][f] for s in train_ids} for f in FEATURES}
+    for s in test_ids:
+        score = {}
+        for c in CLASSES:
+            v = size[c] / n
+            for f in FEATURES:
+                x = full[s][f] if full[s][f] in seen[f] else "*"  # unseen states score as not taken
+                count = sum(1 for t in train_ids if classes[t] == c and full[t][f] == x)
+                v *= (count + 1) / (size[c] + len(seen[f]))
+            score[c] = v
+        z = sum(score.values())
+        for c in CLASSES:
+            assert got[(s, c)] == pytest.approx(score[c] / z, rel=1e-9)
+
+
+def test_naive_bayes_keeps_a_feature_every_student_took(spark):
+    # Made-up states: everyone took G; the not-taken state of G never occurs.
+    rows = [(1, "G", "A", "X"), (2, "G", "A", "X"), (3, "G", "B", "Y"), (4, "G", "A", "Y"), (1, "H", "A", "X")]
+    states = spark.createDataFrame(rows, "student_id bigint, feature string, state string, class string")
+    population = spark.createDataFrame([(1, "X"), (2, "X"), (3, "Y"), (4, "Y")], "student_id bigint, class string")
+    got = {(r["student_id"], r["class_label"]): r["p"] for r in network.predict_naive_bayes(profiling.StateModel(states, population)).collect()}
+    full = {1: {"G": "A", "H": "A"}, 2: {"G": "A", "H": "*"}, 3: {"G": "B", "H": "*"}, 4: {"G": "A", "H": "*"}}
+    cls = {1: "X", 2: "X", 3: "Y", 4: "Y"}
+    r = {"G": 2, "H": 2}
+    for s in full:
+        score = {}
+        for c in ("X", "Y"):
+            v = 0.5
+            for f in ("G", "H"):
+                count = sum(1 for t in full if cls[t] == c and full[t][f] == full[s][f])
+                v *= (count + 1) / (2 + r[f])
+            score[c] = v
+        for c in ("X", "Y"):
+            assert got[(s, c)] == pytest.approx(score[c] / sum(score.values()))
