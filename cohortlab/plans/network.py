@@ -16,6 +16,7 @@ from cohortlab.functions.stats import xlog2
 from cohortlab.operators.pairs import index_states, pair_counts
 from cohortlab.operators.trees import maximum_spanning_forest, orient_tree
 from cohortlab.plans.profiling import NOT_TAKEN, StateModel
+from cohortlab.sources import store
 
 TARGET_NODE = "Target"
 ONE_CLASS = ""
@@ -37,9 +38,23 @@ class PairTables:
         self.classes = sorted(model.class_list()) if conditional else [ONE_CLASS]
         self.sizes = population.groupBy("class").agg(F.count(F.lit(1)).alias("size"))
         self.features = model.states.select("feature").distinct()
+        self._marginals = None
+        self._cells = None
 
     def marginals(self) -> DataFrame:
-        """(class, feature, state, n) for observed states and ``*``, per class."""
+        """(class, feature, state, n) for observed states and ``*``, per class (written once)."""
+        if self._marginals is None:
+            self._marginals = store.write_table(self._build_marginals(), "stages/pair_marginals")
+        return self._marginals
+
+    def cells(self) -> DataFrame:
+        """(class, a, b, x, y, n, nx, ny): joint and marginal counts per pair, ``*``
+        included (written once; every later use reads the written table)."""
+        if self._cells is None:
+            self._cells = store.write_table(self._build_cells(), "stages/pair_cells")
+        return self._cells
+
+    def _build_marginals(self) -> DataFrame:
         obs = self.states.groupBy("class", "feature", "state").agg(F.count(F.lit(1)).alias("n"))
         tot = obs.groupBy("class", "feature").agg(F.sum("n").alias("t"))
         grid = self.features.select(
@@ -61,8 +76,7 @@ class PairTables:
         right = ranked.select(F.col("feature").alias("b"), F.col("r").alias("r2"))
         return left.join(right, "r2").select("a", "b")
 
-    def cells(self) -> DataFrame:
-        """(class, a, b, x, y, n, nx, ny): joint and marginal counts per pair, ``*`` included."""
+    def _build_cells(self) -> DataFrame:
         states = self.states
         state_ids = index_states(states)
         counts = pair_counts(states, state_ids, self.classes, states.count())
@@ -359,15 +373,18 @@ def predict_tan(model: StateModel, structure: DataFrame, cpt: DataFrame) -> Data
     star = edge_cpt.where((F.col("parent_state") == NOT_TAKEN) & (F.col("state") == NOT_TAKEN)).select(
         "child", "parent", "class", F.col("lp").alias("lp_star")
     )
-    delta = edge_cpt.join(star, ["child", "parent", "class"]).select(
-        "child", "parent", "class", "parent_state", "state", (F.col("lp") - F.col("lp_star")).alias("d")
+    # Where ``*``/``*`` never occurs every student has an explicit row for the
+    # edge, so a missing baseline counts as 0 and the edge is still scored.
+    delta = edge_cpt.join(star, ["child", "parent", "class"], "left").select(
+        "child", "parent", "class", "parent_state", "state",
+        (F.col("lp") - F.coalesce(F.col("lp_star"), F.lit(0.0))).alias("d"),
     )
     root_cpt = cpt.where(F.col("parent").isNull() & (F.col("node") != TARGET_NODE)).select(
         F.col("node").alias("feature"), "class", "state", F.log("p").alias("lp")
     )
     root_star = root_cpt.where(F.col("state") == NOT_TAKEN).select("feature", "class", F.col("lp").alias("lp_star"))
-    root_delta = root_cpt.join(root_star, ["feature", "class"]).select(
-        "feature", "class", "state", (F.col("lp") - F.col("lp_star")).alias("d")
+    root_delta = root_cpt.join(root_star, ["feature", "class"], "left").select(
+        "feature", "class", "state", (F.col("lp") - F.coalesce(F.col("lp_star"), F.lit(0.0))).alias("d")
     )
     prior = cpt.where(F.col("node") == TARGET_NODE).select(F.col("state").alias("class"), F.log("p").alias("lp"))
     base = (

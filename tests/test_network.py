@@ -211,3 +211,42 @@ def test_naive_bayes_keeps_a_feature_every_student_took(spark):
             score[c] = v
         for c in ("X", "Y"):
             assert got[(s, c)] == pytest.approx(score[c] / sum(score.values()))
+
+
+def test_tan_tables_and_scores_against_brute_force(made_up):
+    model, classes, full = made_up
+    n = len(full)
+    structure = network.tan_structure(model)
+    edges = {r["child"]: r["parent"] for r in structure.collect() if r["parent"] != network.TARGET_NODE}
+    root = min(FEATURES)
+    assert root not in edges and set(edges) == set(FEATURES) - {root}
+    cpt_rows = network.tan_conditional_tables(model, structure).collect()
+    cpt = {(r["node"], r["class"], r["parent_state"], r["state"]): r["p"] for r in cpt_rows}
+    occurring = {f: {full[s][f] for s in full} for f in FEATURES}
+    size = {c: sum(1 for s in full if classes[s] == c) for c in CLASSES}
+    for c in CLASSES:
+        assert cpt[(network.TARGET_NODE, None, None, c)] == pytest.approx(size[c] / n)
+        for x in occurring[root]:
+            count = sum(1 for s in full if classes[s] == c and full[s][root] == x)
+            assert cpt[(root, c, None, x)] == pytest.approx((count + 1) / (size[c] + len(occurring[root])))
+        for child, parent in edges.items():
+            for g in occurring[parent]:
+                ng = sum(1 for s in full if classes[s] == c and full[s][parent] == g)
+                total = 0.0
+                for x in occurring[child]:
+                    count = sum(1 for s in full if classes[s] == c and full[s][parent] == g and full[s][child] == x)
+                    p = cpt[(child, c, g, x)]
+                    assert p == pytest.approx((count + 1) / (ng + len(occurring[child])))
+                    total += p
+                assert total == pytest.approx(1.0)
+    got = {(r["student_id"], r["class_label"]): r["p"] for r in network.predict_tan(model, structure, network.tan_conditional_tables(model, structure)).collect()}
+    for s in full:
+        score = {}
+        for c in CLASSES:
+            v = cpt[(network.TARGET_NODE, None, None, c)] * cpt[(root, c, None, full[s][root])]
+            for child, parent in edges.items():
+                v *= cpt[(child, c, full[s][parent], full[s][child])]
+            score[c] = v
+        z = sum(score.values())
+        for c in CLASSES:
+            assert got[(s, c)] == pytest.approx(score[c] / z, rel=1e-9)
