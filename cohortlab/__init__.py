@@ -19,4 +19,12 @@ Layout:
   jobs.py     one function per job taking (spark, data_dir)
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Python tasks (pandas UDFs, grouped maps) receive this package's functions by
+# value, so executors run them without having the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["jobs"]
