@@ -14,10 +14,12 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortlab.session import ensure_checkpoint_dir
 
 OUTPUT_DIR_CONF = "spark.cohortlab.outputDir"
+QUARANTINED = "quarantined"
 
 
 def output_root(spark: SparkSession) -> str:
@@ -54,6 +56,24 @@ def write_with_quarantine(
     table: str,
     root: str | None = None,
 ) -> DataFrame:
-    """Write the accepted rows and, beside them, the quarantined ones."""
-    write_table(bad, f"{table}_quarantine", root)
-    return write_table(good, table, root)
+    """Write the accepted and the quarantined rows in one pass and return the accepted ones.
+
+    Both land in one new version of ``table`` as its two partitions
+    ``quarantined=false`` and ``quarantined=true``. It is one Spark job, and
+    adaptive execution reuses the shuffle of the shared parse for the second
+    branch, so the deduplication behind both runs once. Columns of one side
+    that the other lacks are null there.
+    """
+    spark = good.sparkSession
+    path = new_version_path(spark, table, root)
+    both = good.withColumn(QUARANTINED, F.lit(False)).unionByName(
+        bad.withColumn(QUARANTINED, F.lit(True)), allowMissingColumns=True
+    )
+    both.write.mode("errorifexists").partitionBy(QUARANTINED).parquet(path)
+    written = spark.read.schema(both.schema).parquet(path)
+    return written.where(~F.col(QUARANTINED)).select(*good.columns)
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The quarantined rows of a table version written by ``write_with_quarantine``."""
+    return spark.read.parquet(path).where(F.col(QUARANTINED)).drop(QUARANTINED)
