@@ -53,3 +53,32 @@ def test_history_keys_are_unique(chain):
     _, _, _, history = chain
     keys = Counter((r["student_id"], r["term"]) for r in history)
     assert all(n == 1 for n in keys.values())
+
+
+def _undergraduate(plan):
+    return plan is not None and (plan.startswith("B") or plan.startswith("L")) and "Hons" not in plan
+
+
+def test_outcome_rules(chain):
+    clean, labels, _, history = chain
+    with_marks = {r["student_id"] for r in clean}
+    rows = [r for r in history if r["student_id"] in with_marks]
+    base_year = min(r["term"] for r in rows)
+    last_year = max(r["term"] for r in rows)
+    expected = {}
+    for sid in {r["student_id"] for r in rows}:
+        ug = sorted((r for r in rows if r["student_id"] == sid and _undergraduate(r["plan"])), key=lambda r: r["term"])
+        if not ug:
+            continue
+        graduated = [r for r in ug if r["status"] == "F"]
+        if graduated:
+            first = graduated[0]
+            if first["plan"].startswith("BEng"):
+                expected[sid] = f"Graduated_{first['term'] - base_year - 4 + 1}"
+            else:
+                expected[sid] = "Graduated (T)"
+        elif ug[-1]["term"] == last_year:
+            expected[sid] = "Active (BEng)" if ug[-1]["plan"].startswith("BEng") else "Active (Other)"
+        else:
+            expected[sid] = "Discontinued"
+    assert labels == expected
