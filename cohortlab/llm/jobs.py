@@ -7,11 +7,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortlab.llm.line_dedup import remove_repeated_lines
 from cohortlab.llm.packing import pack_documents
 from cohortlab.llm.token_counts import count_tokens
 from cohortlab.llm.token_files import read_token_files, write_token_files
+from cohortlab.llm.url_rules import judge_urls
 from cohortlab.sources.tables import read_table
 
+#: Host, path and verdict of the standing crawl rules.
+URL_RULES = [
+    ("net", "/", "block"),
+    ("example.net", "/en/", "allow"),
+    ("example.com", "/de/", "block"),
+    ("org", "/fr/", "allow"),
+]
+
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 1024 tokens; one row per placed piece."""
@@ -26,3 +36,14 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files and list what the files hold, read back from them."""
     return read_token_files(write_token_files(read_table(spark, data_dir, "documents")))
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the standing crawl rules to the URL of every page."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return judge_urls(read_table(spark, data_dir, "pages"), rules)
+
+
+def line_deduplicated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without later occurrences of repeated passages."""
+    return remove_repeated_lines(read_table(spark, data_dir, "documents"))
