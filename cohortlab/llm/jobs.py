@@ -8,7 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlab.llm.line_dedup import remove_repeated_lines
+from cohortlab.llm.near_dup import near_duplicate_groups
 from cohortlab.llm.packing import pack_documents
+from cohortlab.llm.quality import judge_quality
 from cohortlab.llm.token_counts import count_tokens
 from cohortlab.llm.token_files import read_token_files, write_token_files
 from cohortlab.llm.url_rules import judge_urls
@@ -47,3 +49,13 @@ def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_deduplicated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents without later occurrences of repeated passages."""
     return remove_repeated_lines(read_table(spark, data_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Base counts, perplexity and quality verdict of every document."""
+    return judge_quality(read_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of near copies of every document, and the one of each group to keep."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"))
