@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortlab.llm.decontaminate import find_benchmark_items
 from cohortlab.llm.line_dedup import remove_repeated_lines
 from cohortlab.llm.near_dup import near_duplicate_groups
 from cohortlab.llm.packing import pack_documents
@@ -59,3 +60,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group of near copies of every document, and the one of each group to keep."""
     return near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold benchmark items, with the items they hold."""
+    return find_benchmark_items(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
