@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlab.llm.decontaminate import find_benchmark_items
 from cohortlab.llm.line_dedup import remove_repeated_lines
+from cohortlab.llm.lm_scoring import pseudo_likelihood
 from cohortlab.llm.near_dup import near_duplicate_groups
 from cohortlab.llm.packing import pack_documents
 from cohortlab.llm.quality import judge_quality
 from cohortlab.llm.token_counts import count_tokens
 from cohortlab.llm.token_files import read_token_files, write_token_files
+from cohortlab.llm.toxicity import score_toxicity, train
 from cohortlab.llm.url_rules import judge_urls
 from cohortlab.sources.tables import read_table
 
@@ -65,3 +67,14 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold benchmark items, with the items they hold."""
     return find_benchmark_items(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the toxicity model on labelled documents and score all documents."""
+    docs = read_table(spark, data_dir, "documents")
+    return score_toxicity(docs, train(docs, read_table(spark, data_dir, "labels")))
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Masked pseudo-likelihood of every document."""
+    return pseudo_likelihood(read_table(spark, data_dir, "documents"))

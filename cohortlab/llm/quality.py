@@ -160,7 +160,7 @@ def judge_quality(docs: DataFrame, width: float = 5.0) -> DataFrame:
     judged = scored.withColumn("base_failed", failed)
     quartiles = F.percentile_approx("log_perplexity", [0.25, 0.5, 0.75], 10_000)
     bands = judged.where("not base_failed").groupBy(F.col("lang").alias("band_lang")).agg(quartiles.alias("q"))
-    reach = width * F.sqrt(1 + SHORT_WORDS / F.col("n_words"))
+    reach = width * F.sqrt(1 + SHORT_WORDS / F.greatest("n_words", F.lit(1)))
     low = F.col("q")[1] - reach * (F.col("q")[1] - F.col("q")[0])
     high = F.col("q")[1] + reach * (F.col("q")[2] - F.col("q")[1])
     inside = F.col("log_perplexity").between(low, high)
