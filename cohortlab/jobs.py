@@ -444,7 +444,7 @@ def latent_class_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     multi = groups.where(F.col("factor_size") > 1)
     _, counts, _ = latent.factor_patterns(model, multi)
     fits = latent.latent_class_trials(counts, k=3, trials=1)
-    return fits.select("factor", "pattern", "n", "cluster", "posterior", "loglik", "n_params", "iterations")
+    return fits.select("factor", "pattern", "n", "cluster", "posterior", "loglik", "n_params", "iterations", "converged", "accepted")
 
 
 def latent_class_select(spark: SparkSession, data_dir: str) -> DataFrame:

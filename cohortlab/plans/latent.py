@@ -132,12 +132,14 @@ def factor_patterns(model: StateModel, groups: DataFrame) -> tuple[DataFrame, Da
 
 FIT_SCHEMA = (
     "factor string, trial int, pattern string, n long, cluster int, posterior double, "
-    "loglik double, n_params int, purity_ok boolean, size_ok boolean, iterations int"
+    "loglik double, n_params int, purity_ok boolean, size_ok boolean, converged boolean, iterations int"
 )
 
 
 def _fit_trial(k: int, seed: int, max_iter: int, tol: float, min_purity: float, min_size: float):
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        # Starts are drawn by position, so the order of the rows must not matter.
+        pdf = pdf.sort_values("pattern")
         factor = str(pdf["factor"].iloc[0])
         trial = int(pdf["trial"].iloc[0])
         patterns = pdf["pattern"].tolist()
@@ -153,6 +155,7 @@ def _fit_trial(k: int, seed: int, max_iter: int, tol: float, min_purity: float,
         total = counts.sum()
         prev = -np.inf
         it = 0
+        converged = False
         loglik = -np.inf
         for it in range(1, max_iter + 1):
             w = resp * counts[:, None]
@@ -170,6 +173,7 @@ def _fit_trial(k: int, seed: int, max_iter: int, tol: float, min_purity: float,
             resp = z / s
             loglik = float((counts * (m[:, 0] + np.log(s[:, 0]))).sum())
             if loglik - prev < tol * max(1.0, abs(loglik)):
+                converged = True
                 break
             prev = loglik
         assigned = resp.argmax(axis=1)
@@ -193,6 +197,7 @@ def _fit_trial(k: int, seed: int, max_iter: int, tol: float, min_purity: float,
             "n_params": n_params,
             "purity_ok": purity_ok,
             "size_ok": size_ok,
+            "converged": converged,
             "iterations": it,
         }
         return pd.DataFrame(rows)
@@ -213,7 +218,8 @@ def latent_class_trials(
     """EM fits of every factor for ``trials`` seeds: pattern posteriors and trial scores.
 
     ``score`` is BIC (``-2 loglik + params ln N``); a trial that breaks the
-    purity or size limits scores the largest double.
+    purity or size limits, or has not converged after ``max_iter`` steps, scores the
+    largest double and is not accepted.
     """
     expanded = counts.select("factor", "pattern", "n", F.explode(F.sequence(F.lit(1), F.lit(trials))).alias("trial"))
     fitted = expanded.groupBy("factor", "trial").applyInPandas(
@@ -222,7 +228,7 @@ def latent_class_trials(
     n_total = F.sum("n").over(_per_trial_window()) / k
     scored = fitted.withColumn("_pop", n_total)
     bic = -2 * F.col("loglik") + F.col("n_params") * F.log(F.col("_pop"))
-    accepted = F.col("purity_ok") & F.col("size_ok")
+    accepted = F.col("purity_ok") & F.col("size_ok") & F.col("converged")
     return scored.withColumn("accepted", accepted).withColumn(
         "score", F.when(accepted, bic).otherwise(F.lit(MAX_DOUBLE))
     ).drop("_pop")
@@ -253,10 +259,14 @@ def best_fit(fits: DataFrame) -> DataFrame:
 def cluster_assignments(
     students: DataFrame, blanks: DataFrame, fit: DataFrame, population: DataFrame, factors: list[str]
 ) -> DataFrame:
-    """Most probable class per student and factor with its posterior, and the class's share."""
+    """Most probable class per student and factor with its posterior, and the class's share.
+
+    ``accepted`` is false where every trial of the factor broke a limit and the
+    least bad one stands in.
+    """
     best = fit.groupBy("factor", "pattern").agg(
-        F.min(F.struct((-F.col("posterior")).alias("neg"), F.col("cluster"))).alias("b")
-    ).select("factor", "pattern", F.col("b.cluster").alias("cluster"), (-F.col("b.neg")).alias("posterior"))
+        F.min(F.struct((-F.col("posterior")).alias("neg"), F.col("cluster"))).alias("b"), F.first("accepted").alias("accepted")
+    ).select("factor", "pattern", F.col("b.cluster").alias("cluster"), (-F.col("b.neg")).alias("posterior"), "accepted")
     everyone = population.select("student_id", F.explode(F.array(*[F.lit(f) for f in factors])).alias("factor"))
     with_pattern = everyone.join(students, ["factor", "student_id"], "left").join(F.broadcast(blanks), "factor", "left")
     with_pattern = with_pattern.select("factor", "student_id", F.coalesce("pattern", "blank").alias("pattern"))
@@ -265,7 +275,7 @@ def cluster_assignments(
     totals = assigned.groupBy("factor").agg(F.count(F.lit(1)).alias("_t"))
     shares = shares.join(totals, "factor").select("factor", "cluster", (F.col("_n") / F.col("_t")).alias("cluster_share"))
     return assigned.join(shares, ["factor", "cluster"]).select(
-        "factor", "student_id", "cluster", "posterior", "cluster_share"
+        "factor", "student_id", "cluster", "posterior", "cluster_share", "accepted"
     )
 
 
@@ -280,12 +290,13 @@ def cluster_purity(fit: DataFrame) -> DataFrame:
     ).select("factor", "pattern", "n", F.col("b.cluster").alias("assigned"))
     joined = fit.join(best.drop("n"), ["factor", "pattern"])
     per = joined.groupBy("factor", "assigned", "cluster").agg(
-        F.sum("n").alias("size"), (F.sum(F.col("n") * F.col("posterior")) / F.sum("n")).alias("mean_posterior")
+        F.sum("n").alias("size"), (F.sum(F.col("n") * F.col("posterior")) / F.sum("n")).alias("mean_posterior"),
+        F.first("accepted").alias("accepted"),
     )
     pure = per.where(F.col("assigned") == F.col("cluster"))
     avg = pure.groupBy("factor").agg((F.sum(F.col("size") * F.col("mean_posterior")) / F.sum("size")).alias("average_purity"))
     return per.join(avg, "factor").select(
-        "factor", "assigned", "cluster", F.col("size").cast("bigint").alias("n_students"), "mean_posterior", "average_purity"
+        "factor", "assigned", "cluster", F.col("size").cast("bigint").alias("n_students"), "mean_posterior", "average_purity", "accepted"
     )
 
 
@@ -308,7 +319,7 @@ def model_fit_indices(fit: DataFrame, counts: DataFrame, k: int) -> DataFrame:
         F.exp(F.sum(F.log("r"))).alias("prod_r")
     )
     # The fitted log-likelihood per student (natural log) is the cross-entropy of the patterns.
-    ll = fit.groupBy("factor").agg(F.first("loglik").alias("loglik"))
+    ll = fit.groupBy("factor").agg(F.first("loglik").alias("loglik"), F.first("accepted").alias("accepted"))
     out = (
         h_joint.join(h_indep, "factor").join(r, "factor").join(ll, "factor").join(totals, "factor")
         .withColumn("h_model", -F.col("loglik") / F.col("pop_size") / F.log(F.lit(2.0)))
@@ -326,6 +337,7 @@ def model_fit_indices(fit: DataFrame, counts: DataFrame, k: int) -> DataFrame:
         "table_fit",
         (2 * F.col("pop_size") * F.log(F.lit(2.0)) * (F.col("h_model") - F.col("h_joint"))).alias("deviance"),
         (F.col("table_fit") * F.col("prod_r") / k).alias("cells_per_state"),
+        "accepted",
     )
 
 

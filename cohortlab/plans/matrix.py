@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.functions.columns import mark_band
 from cohortlab.plans.outcomes import DISCONTINUED
+from cohortlab.sources.store import new_version_path
 
 THRESHOLDS = (0, 10, 20, 50, 100, 150, 200, 300)
 ID_HEADER = "Student Number"
@@ -94,10 +95,6 @@ def dataset_name(threshold: int, banded: bool) -> str:
     return base + ("_(dsc)" if banded else "")
 
 
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
 def export_threshold_family(
     matrix: DataFrame,
     out_dir: str,
@@ -107,8 +104,9 @@ def export_threshold_family(
 
     Each dataset has a header: ``Student Number``, the kept features sorted by
     code point, ``Target``; absent cells read ``NA``. The cells are widened once
-    (one shuffle by student, with the sorted feature list passed to ``pivot``),
-    persisted, and every dataset is a column subset of that wide table. Only the
+    (one shuffle by student, with the sorted feature list passed to ``pivot``) and
+    written, and every dataset is a column subset of that wide table. Labels may
+    differ in case only, so a session with case-sensitive names writes them. Only the
     feature names and their support reach the driver, never student rows.
 
     Returns a manifest (dataset, threshold, banded, n_rows, n_columns, path).
@@ -135,7 +133,13 @@ def export_threshold_family(
         if features
         else cells.select("student_id", "target").distinct()
     )
-    wide = wide.persist()
+    places = {f: k for k, f in enumerate(features)}
+    staged = new_version_path(spark, "wide_matrix")
+    names = [f"c{k}_{suffix}" for k in range(len(features)) for suffix in ("raw", "band")]
+    wide.toDF("student_id", "target", *names).write.parquet(staged)
+    exact = spark.newSession()
+    exact.conf.set("spark.sql.caseSensitive", "true")
+    wide = exact.read.parquet(staged)
     n_rows = wide.count()
     rows = []
     for t in thresholds:
@@ -144,13 +148,11 @@ def export_threshold_family(
             suffix = "band" if banded else "raw"
             cols = [F.col("student_id").cast("string").alias(ID_HEADER)]
             for f in kept:
-                src = _quoted(f"{f}_{suffix}") if len(features) else None
-                cols.append(F.coalesce(F.col(src), F.lit("NA")).alias(f))
+                cols.append(F.coalesce(F.col(f"c{places[f]}_{suffix}"), F.lit("NA")).alias(f))
             cols.append(F.coalesce(F.col("target"), F.lit("NA")).alias(TARGET_HEADER))
             name = dataset_name(int(t), banded)
             path = f"{out_dir.rstrip('/')}/{name}"
             wide.select(*cols).write.mode("errorifexists").option("sep", ";").option("header", True).csv(path)
             rows.append((name, int(t), banded, n_rows, len(kept) + 2, path))
-    wide.unpersist()
     schema = "dataset string, threshold int, banded boolean, n_rows bigint, n_columns bigint, path string"
     return spark.createDataFrame(rows, schema)

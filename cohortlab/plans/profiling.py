@@ -17,7 +17,6 @@ from cohortlab.plans.matrix import banded_matrix, feature_support
 NOT_TAKEN = "*"
 ALL_CLASSES = "(all)"
 STATE_SUPPORT = 200
-MAX_CLASSES = 1000
 
 
 class StateModel:
@@ -32,11 +31,8 @@ class StateModel:
         return self.population.groupBy("class").agg(F.count(F.lit(1)).alias("size"))
 
     def class_list(self) -> list[str]:
-        """The outcome classes (a short list; checked against ``MAX_CLASSES``)."""
-        rows = self.class_sizes().select("class").limit(MAX_CLASSES + 1).collect()
-        if len(rows) > MAX_CLASSES:
-            raise ValueError(f"more than {MAX_CLASSES} outcome classes")
-        return sorted(r["class"] for r in rows)
+        """The outcome classes, as labels only; their number does not grow with the students."""
+        return sorted(r["class"] for r in self.class_sizes().select("class").collect())
 
     def n_students(self) -> F.Column:
         """Population size as a scalar subquery."""
