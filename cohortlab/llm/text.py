@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Texts are handled in slices of about this many bytes, which bounds a task's memory.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 #: Words are runs of characters other than blanks and the controls from tab to carriage return.
 WORD_BREAK = r"[ \t-\r]+"
 
