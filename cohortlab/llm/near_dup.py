@@ -222,12 +222,13 @@ def connected(edges: DataFrame) -> DataFrame:
     before = None
     while True:
         for larger in (True, False):
-            both = edges.select("a", "b").union(edges.select("b", "a")) if larger else edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-            lowest = both.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low"))
-            joined = both.join(lowest, "a")
-            hung = joined.where("b > a").select("b", "low") if larger else joined.select("b", "low").union(lowest.select("a", "low"))
-            edges = hung.toDF("a", "b").where("a != b").distinct()
-        edges = write_table(edges, "near_dup_links")
+            both = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+            if larger:
+                both = edges.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
+            lowest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
+            hung = both.join(lowest, "a").where("b > a" if larger else "b != low").select("b", "low")
+            hung = hung if larger else hung.union(lowest.select("a", "low"))
+            edges = write_table(hung.toDF("a", "b").where("a != b").distinct(), "near_dup_links")
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             return edges.withColumnRenamed("b", "root")
@@ -259,7 +260,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         .join(roots.toDF("b", "root_b"), "b", "left")
         .where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b"))
     )
-    roots = connected(links.union(confirmed(apart, texts)))
+    joining = write_table(confirmed(apart, texts), "near_dup_confirmed")
+    if not joining.isEmpty():
+        roots = connected(roots.toDF("a", "b").union(joining))
 
     grouped = classes.join(roots.withColumnRenamed("a", "class"), "class", "left").select(
         "class", "first_id", F.coalesce("root", "class").alias("root")

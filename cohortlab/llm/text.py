@@ -35,6 +35,8 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iter
             end = max(start + 1, int(np.searchsorted(ends, before + SLICE_BYTES, side="right")))
             yield batch.slice(start, end - start)
             start = end
+    # Idle workers would keep the memory of their largest slice.
+    pa.default_memory_pool().release_unused()
 
 
 def flat_lists(lists: pa.Array) -> tuple[np.ndarray, pa.Array]:
