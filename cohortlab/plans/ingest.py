@@ -122,12 +122,10 @@ def type_mark_rows(rows: DataFrame) -> DataFrame:
 def parse_mark_rows(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """One typed row per file line; rows without a student number are quarantined.
 
-    Repeated loads of a line are copies, so any one of them stands for the line.
-    ``dropDuplicates`` runs as a hash aggregate with a map-side combine, which
-    also collapses a very large group of copies before the shuffle.
+    Repeated loads of a line are copies, so distinct rows are distinct lines. That
+    runs as a hash aggregate, which collapses copies before the shuffle.
     """
-    once = rows.dropDuplicates(["file_name", "line_no"])
-    typed = type_mark_rows(once)
+    typed = type_mark_rows(rows).distinct()
     good = typed.where(F.col("student_id").isNotNull())
     bad = typed.where(F.col("student_id").isNull()).withColumn(
         "reason", F.lit("no student number")
