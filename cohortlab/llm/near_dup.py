@@ -3,9 +3,9 @@
 A document is the set of its five-word shingles, and documents with equal sets
 form a class at once. Several independent trees branch the classes: in each node
 they part by the minwise hash at a chosen position. Small nodes compare all their
-pairs; large ones compare everyone with two leaders and branch again. Pairs with
-similar signatures are confirmed on the full sets, and confirmed links join
-classes into groups.
+pairs; large ones compare everyone with two leaders. Pairs with similar signatures
+are confirmed on the full sets, and confirmed links join classes into groups. Large
+nodes whose members are not all in one group by then branch again.
 
 Two documents at the threshold part in the first node of a tree in a quarter of
 cases, so ``TREES`` trees miss about one such pair in a million.
@@ -24,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.llm.text import split_words, text_slices
@@ -125,43 +125,53 @@ def branch(members: DataFrame, level: int) -> DataFrame:
         return F.xxhash64("node", F.lit(k), F.substring("signature", position + 1, F.lit(1)))
 
     two = F.pmod(F.xxhash64("node", F.lit(level)), F.lit(3)) == 0
-    return members.select("class", F.explode(F.when(two, F.array(child(0), child(1))).otherwise(F.array(child(0)))).alias("node"))
+    return members.select("class", "root", F.explode(F.when(two, F.array(child(0), child(1))).otherwise(F.array(child(0)))).alias("node"))
 
 
-def pairs_in_nodes(nodes: DataFrame) -> DataFrame:
-    """All pairs of the members of small nodes."""
-    members = nodes.groupBy("node").agg(F.sort_array(F.collect_set("class")).alias("ids"))
-    pairs = F.transform(
-        "ids", lambda a, i: F.transform(F.slice("ids", i + 2, F.size("ids")), lambda b: F.struct(a.alias("a"), b.alias("b")))
+def meet(nodes: DataFrame, draw: Column) -> tuple[DataFrame, DataFrame]:
+    """Pairs from different groups that meet in the nodes, and the members of large nodes.
+
+    ``nodes`` holds ``class``, ``root`` (its group so far) and ``node``. Small nodes give
+    all pairs; in large ones the members with the lowest and highest ``draw`` lead. Nodes
+    within one group are left out, since no pair of theirs could join anything.
+    """
+    member = F.struct("class", "root")
+    about = nodes.groupBy("node").agg(
+        F.count("*").alias("size"), F.min_by(member, draw).alias("first"), F.max_by(member, draw).alias("last"),
+        (F.min("root") != F.max("root")).alias("mixed"),
+    )
+    nodes = write_table(nodes.join(about.where("mixed"), "node"), "near_dup_nodes")
+    small = nodes.where(F.col("size") <= SMALL_NODE).groupBy("node").agg(F.sort_array(F.collect_set(member)).alias("all"))
+
+    def partners(a, i):
+        later = F.filter(F.slice("all", i + 2, F.size("all")), lambda b: b["root"] != a["root"])
+        return F.transform(later, lambda b: F.struct(a["class"].alias("a"), b["class"].alias("b")))
+
+    large = nodes.where(F.col("size") > SMALL_NODE)
+    led = large.select("class", "root", F.explode(F.array("first", "last")).alias("leader")).where("root != leader.root")
+    pairs = small.select(F.inline(F.flatten(F.transform("all", partners)))).unionByName(
+        led.select(F.least("class", "leader.class").alias("a"), F.greatest("class", "leader.class").alias("b"))
     )
-    return members.select(F.inline(F.flatten(pairs)))
-
-
-def candidate_pairs(classes: DataFrame) -> DataFrame:
-    """Pairs of classes that meet in a small node or with a leader of a large one."""
-    nodes = classes.select("class", F.posexplode("paths")).select("class", F.xxhash64("pos", "col").alias("node"))
-    found = []
-    for level in range(1, DEPTH + 1):
-        draw = F.xxhash64("node", "class")
-        sizes = nodes.groupBy("node").agg(
-            F.count("*").alias("size"), F.min_by("class", draw).alias("first"), F.max_by("class", draw).alias("last")
-        )
-        nodes = write_table(nodes.join(sizes.where("size > 1"), "node"), "near_dup_nodes")
-        found.append(pairs_in_nodes(nodes.where(F.col("size") <= SMALL_NODE)))
-        large = nodes.where(F.col("size") > SMALL_NODE)
-        led = large.select("class", F.explode(F.array("first", "last")).alias("leader")).where("class != leader")
-        found.append(led.select(F.least("class", "leader").alias("a"), F.greatest("class", "leader").alias("b")))
-        if level == DEPTH or large.isEmpty():
+    return pairs, large.select("class", "root", "node")
+
+
+def deeper_pairs(large: DataFrame, roots: DataFrame, classes: DataFrame) -> DataFrame | None:
+    """Pairs from different groups that meet below the large nodes; none if all those lie within one group."""
+    nodes = with_root(large.drop("root"), roots)
+    mixed = nodes.groupBy("node").agg((F.min("root") != F.max("root")).alias("mixed")).where("mixed")
+    nodes = write_table(nodes.join(mixed, "node", "left_semi"), "near_dup_nodes")
+    found = None
+    for level in range(1, DEPTH):
+        if nodes.isEmpty():
             break
-        nodes = branch(large.select("class", "node").join(classes.select("class", "signature"), "class"), level)
-    pairs = found[0]
-    for more in found[1:]:
-        pairs = pairs.unionByName(more)
-    return pairs.distinct()
+        children = branch(nodes.join(classes.select("class", "signature"), "class"), level)
+        pairs, nodes = meet(children, F.xxhash64("node", "class"))
+        found = pairs if found is None else found.unionByName(pairs)
+    return found
 
 
 def similar_pairs(pairs: DataFrame, classes: DataFrame) -> DataFrame:
-    """Pairs that can reach the threshold by their sizes and, with a wide margin, their signatures; adds ``estimate``."""
+    """Pairs that can reach the threshold by their sizes and, with a wide margin, their signatures."""
 
     def side(name: str) -> DataFrame:
         return classes.select(F.col("class").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("signature").alias(f"s_{name}"))
@@ -176,29 +186,31 @@ def similar_pairs(pairs: DataFrame, classes: DataFrame) -> DataFrame:
             # Five standard deviations below the threshold; small sets vary more.
             share = THRESHOLD / 100
             likely = estimate >= share - 5 * np.sqrt(share * (1 - share) / np.minimum(smaller, POSITIONS))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("a"), batch.column("b"), pa.array(estimate)], ["a", "b", "estimate"]
-            ).filter(pa.array(likely))
+            yield batch.select(["a", "b"]).filter(pa.array(likely))
 
-    sized = pairs.join(side("a"), "a").join(side("b"), "b")
+    sized = pairs.distinct().join(side("a"), "a").join(side("b"), "b")
     possible = 100 * F.least("n_a", "n_b") >= THRESHOLD * F.greatest("n_a", "n_b")
-    return sized.where(possible).mapInArrow(compare, "a long, b long, estimate double")
+    return sized.where(possible).mapInArrow(compare, "a long, b long")
 
 
 def texts_by_class(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """One text for each class of the wanted documents: ``class``, ``text``."""
+    """One text for each class of the documents named by ``first_id``: ``class``, ``text``."""
 
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             texts = part.column("text")
             yield pa.RecordBatch.from_arrays([pa.array(map(class_of, shingle_sets(texts)), pa.int64()), texts], ["class", "text"])
 
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").select("text")
+    texts = docs.select("doc_id", "text").join(wanted, docs["doc_id"].eqNullSafe(wanted["first_id"]), "left_semi").select("text")
     return texts.mapInArrow(classify, "class long, text string").dropDuplicates(["class"])
 
 
-def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs whose full sets reach the threshold."""
+    pairs = write_table(pairs, "near_dup_pairs")
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
+    wanted = classes.join(ends, "class", "left_semi").select("first_id")
+    texts = write_table(texts_by_class(docs, wanted), "near_dup_texts")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text_a"):
@@ -210,7 +222,9 @@ def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             yield part.select(["a", "b"]).filter(linked)
 
     sides = [texts.select(F.col("class").alias(c), F.col("text").alias(f"text_{c}")) for c in ("a", "b")]
-    return pairs.select("a", "b").join(sides[1], "b").join(sides[0], "a").mapInArrow(compare, "a long, b long")
+    return write_table(
+        pairs.join(sides[1], "b").join(sides[0], "a").mapInArrow(compare, "a long, b long"), "near_dup_confirmed"
+    )
 
 
 def connected(edges: DataFrame) -> DataFrame:
@@ -235,6 +249,11 @@ def connected(edges: DataFrame) -> DataFrame:
         before = state
 
 
+def with_root(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Adds each class's group: its root, or the class itself while it has no links."""
+    return members.join(roots.toDF("class", "root"), "class", "left").withColumn("root", F.coalesce("root", "class"))
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """Set size, group and whether it is the one to keep, for every document.
 
@@ -247,26 +266,16 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         .select("class", "first_id", "x.*"),
         "near_dup_classes",
     )
-    pairs = write_table(similar_pairs(candidate_pairs(classes), classes), "near_dup_pairs")
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
-    texts = write_table(texts_by_class(docs, classes.join(ends, "class", "left_semi").select(F.col("first_id").alias("doc_id"))), "near_dup_texts")
-
-    # The likeliest link of each class first; then only pairs that still lie in two groups.
-    likeliest = pairs.groupBy("b").agg(F.max_by("a", "estimate").alias("a"))
-    links = write_table(confirmed(likeliest, texts), "near_dup_confirmed")
-    roots = connected(links)
-    apart = (
-        pairs.join(roots.toDF("a", "root_a"), "a", "left")
-        .join(roots.toDF("b", "root_b"), "b", "left")
-        .where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b"))
-    )
-    joining = write_table(confirmed(apart, texts), "near_dup_confirmed")
-    if not joining.isEmpty():
-        roots = connected(roots.toDF("a", "b").union(joining))
-
-    grouped = classes.join(roots.withColumnRenamed("a", "class"), "class", "left").select(
-        "class", "first_id", F.coalesce("root", "class").alias("root")
-    )
+    nodes = classes.select("class", F.col("class").alias("root"), F.posexplode("paths"))
+    # One order of leaders for all trees, so that a large group gets few of them.
+    met, large = meet(nodes.select("class", "root", F.xxhash64("pos", "col").alias("node")), F.col("class"))
+    roots = connected(confirmed(similar_pairs(met, classes), classes, docs))
+    deeper = deeper_pairs(large, roots, classes)
+    if deeper is not None:
+        joining = confirmed(similar_pairs(deeper, classes), classes, docs)
+        roots = roots if joining.isEmpty() else connected(roots.toDF("a", "b").union(joining))
+
+    grouped = with_root(classes.select("class", "first_id"), roots)
     names = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = grouped.join(names, "root").select("class", "component_id")
     component = F.when(F.col("class").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")
