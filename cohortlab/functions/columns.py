@@ -75,12 +75,6 @@ def whole_number_or_null(text: str | Column) -> Column:
     return F.when(value.rlike(r"^[0-9]+$"), value.try_cast("bigint"))
 
 
-def numeric_or_null(text: str | Column) -> Column:
-    """Any text Spark reads as a number, NaN excluded; else null."""
-    value = col_of(text).try_cast("double")
-    return F.when(~F.isnan(value), value)
-
-
 def years_in_programme(term: str | Column, commencement: str | Column) -> Column:
     """``1 + term - start``; a start month of May or later counts as the next year.
 

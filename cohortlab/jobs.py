@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.plans import cohort, evaluation, explore, ingest, latent, matrix, network, outcomes, panel, profiling
+from cohortlab.plans import cohort, evaluation, explore, ingest, latent, matrix, network, outcomes, panel, profiling, progress
 from cohortlab.plans.context import Extracts, drop_cohort
 from cohortlab.sources import store, tables
 
@@ -94,6 +94,12 @@ def entrants_per_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohort.entrants_per_plan(x.panel, x.codes, x.lookup, ALL_COHORTS)
 
 
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members of every intake year still enrolled, transferred, interrupted, graduated or gone, by year."""
+    x = Extracts(spark, data_dir)
+    return progress.cohort_retention(x.chain(ALL_COHORTS).history, x.codes, x.panel)
+
+
 # ---------------------------------------------------------------- marks
 
 
@@ -276,6 +282,11 @@ def mark_run_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.mark_run_segments(Extracts(spark, data_dir).marks)
 
 
+def module_progression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the result in one module bears on passing a later one, over all students."""
+    return progress.module_progression(ingest.type_mark_rows(tables.read_table(spark, data_dir, tables.MARK_ROWS)))
+
+
 def approx_module_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct students and exact rows per term and course code."""
     return explore.approx_module_support(Extracts(spark, data_dir).marks)

@@ -2,20 +2,24 @@
 
 Each student has at most one observed state per feature. Counting pairs by a
 self-join would emit every pair of a student's rows; instead each Spark task
-builds a one-hot matrix X (students x states) for its students and adds up
-X^T X (per class when asked), so a task emits at most states^2 x classes
-counts whatever the number of students. Spark then sums those partial counts
-with an ordinary aggregate.
+builds one-hot matrices X (students x states) for its students and adds up
+X^T X per class, one tile of states by states at a time. Spark then sums those
+partial counts with an ordinary aggregate.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import combinations_with_replacement
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 CHUNK_STUDENTS = 4096
+#: States on each side of a tile of counts.
+TILE = 1024
 ROWS_PER_TASK = 4_000_000
 
 PAIR_SCHEMA = "c int, i int, j int, n long"
@@ -31,50 +35,38 @@ def index_states(states: DataFrame) -> DataFrame:
     return distinct.withColumn("state_id", (F.row_number().over(Window.orderBy("feature", "state")) - 1).cast("int"))
 
 
-def _gram_partitions(n_states: int, n_classes: int):
-    def gram(batches):
-        rows_student, rows_state, rows_class = [], [], []
-        for pdf in batches:
-            rows_student.append(pdf["sid"].to_numpy())
-            rows_state.append(pdf["state_id"].to_numpy())
-            rows_class.append(pdf["class_id"].to_numpy())
-        if not rows_student:
-            return
-        student = np.concatenate(rows_student)
-        state = np.concatenate(rows_state).astype(np.int64)
-        klass = np.concatenate(rows_class).astype(np.int64)
-        uniq, local = np.unique(student, return_inverse=True)
-        # Each student has one class: take it from any of their rows.
-        student_class = np.zeros(len(uniq), dtype=np.int64)
-        student_class[local] = klass
-        total = np.zeros((n_classes, n_states, n_states), dtype=np.int64)
-        order = np.argsort(local, kind="stable")
-        local, state = local[order], state[order]
-        bounds = np.searchsorted(local, np.arange(0, len(uniq) + CHUNK_STUDENTS, CHUNK_STUDENTS))
-        for k in range(len(bounds) - 1):
-            lo, hi = bounds[k], bounds[k + 1]
-            if lo >= hi:
-                continue
-            first = local[lo]
-            count = local[hi - 1] - first + 1
-            x = np.zeros((count, n_states), dtype=np.float32)
-            x[local[lo:hi] - first, state[lo:hi]] = 1.0
-            cls = student_class[first : first + count]
-            for c in np.unique(cls):
-                xc = x[cls == c]
-                total[c] += np.rint(xc.T @ xc).astype(np.int64)
-        c_idx, i_idx, j_idx = np.nonzero(np.triu(total, k=1))
-        if len(c_idx):
-            yield pd.DataFrame(
-                {
-                    "c": c_idx.astype(np.int32),
-                    "i": i_idx.astype(np.int32),
-                    "j": j_idx.astype(np.int32),
-                    "n": total[c_idx, i_idx, j_idx],
-                }
-            )
-
-    return gram
+def _one_hot(student: np.ndarray, state: np.ndarray, n_students: int, first: int) -> np.ndarray:
+    """Students x the ``TILE`` states from ``first`` on; 1 where a student has the state."""
+    x = np.zeros((n_students, TILE), dtype=np.float32)
+    inside = (state >= first) & (state < first + TILE)
+    x[student[inside], state[inside] - first] = 1.0
+    return x
+
+
+def _count_tile(student: np.ndarray, state: np.ndarray, i: int, j: int) -> np.ndarray:
+    """Students with both states, for every pair of tile ``i`` and tile ``j``; ``student`` ascends from 0."""
+    total = np.zeros((TILE, TILE), dtype=np.int64)
+    n_students = student[-1] + 1
+    for start in range(0, n_students, CHUNK_STUDENTS):
+        lo, hi = np.searchsorted(student, [start, start + CHUNK_STUDENTS])
+        chunk = student[lo:hi] - start, state[lo:hi], min(CHUNK_STUDENTS, n_students - start)
+        left = _one_hot(*chunk, i)
+        right = left if i == j else _one_hot(*chunk, j)
+        total += np.rint(left.T @ right).astype(np.int64)
+    return np.triu(total, k=1) if i == j else total
+
+
+def _count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    rows = pd.concat([pd.DataFrame({"sid": [], "state_id": [], "class_id": []}, dtype=np.int64), *batches])
+    for klass, of_class in rows.groupby("class_id"):
+        student = np.unique(of_class["sid"], return_inverse=True)[1]
+        order = np.argsort(student, kind="stable")
+        student, state = student[order], of_class["state_id"].to_numpy()[order]
+        tiles = (np.unique(state // TILE) * TILE).tolist()
+        for i, j in combinations_with_replacement(tiles, 2):
+            counts = _count_tile(student, state, i, j)
+            left, right = np.nonzero(counts)
+            yield pd.DataFrame({"c": klass, "i": left + i, "j": right + j, "n": counts[left, right]})
 
 
 def pair_counts(
@@ -88,24 +80,23 @@ def pair_counts(
 
     Returns (class, state_i, state_j, n) with i < j in ``state_ids`` order and n > 0.
     ``states``: (student_id, feature, state, class). ``classes`` indexes the classes.
-    The number of tasks grows with the rows, and each task's output is bounded
-    by ``classes x S^2``.
+    The number of tasks grows with the rows. A task holds its own rows and one
+    tile of counts at a time, however many states and classes there are.
     """
     spark = states.sparkSession
-    n_states = state_ids.count()
     class_ids = spark.createDataFrame([(c, i) for i, c in enumerate(classes)], "class string, class_id int")
     indexed = (
-        states.join(F.broadcast(state_ids), ["feature", "state"])
-        .join(F.broadcast(class_ids), "class")
+        states.join(state_ids, ["feature", "state"])
+        .join(class_ids, "class")
         .select(F.col("student_id").alias("sid"), "state_id", "class_id")
     )
     tasks = max(1, -(-n_state_rows // rows_per_task))
     grouped = indexed.repartition(tasks, "sid")
-    counts = grouped.mapInPandas(_gram_partitions(int(n_states), len(classes)), PAIR_SCHEMA)
+    counts = grouped.mapInPandas(_count_pairs, PAIR_SCHEMA)
     summed = counts.groupBy("c", "i", "j").agg(F.sum("n").alias("n"))
     si = state_ids.select(F.col("state_id").alias("i"), F.col("feature").alias("feature_i"), F.col("state").alias("state_i"))
     sj = state_ids.select(F.col("state_id").alias("j"), F.col("feature").alias("feature_j"), F.col("state").alias("state_j"))
-    named = summed.join(F.broadcast(class_ids.withColumnRenamed("class_id", "c")), "c")
-    return named.join(F.broadcast(si), "i").join(F.broadcast(sj), "j").select(
+    named = summed.join(class_ids.withColumnRenamed("class_id", "c"), "c")
+    return named.join(si, "i").join(sj, "j").select(
         "class", "feature_i", "state_i", "feature_j", "state_j", "n"
     )

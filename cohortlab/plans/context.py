@@ -5,7 +5,6 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortlab.plans import catalogue, cohort, ingest, marks, matrix, outcomes, panel
 from cohortlab.sources import store, tables
@@ -136,7 +135,3 @@ class CohortChain:
 
 def drop_cohort(df: DataFrame) -> DataFrame:
     return df.drop("cohort")
-
-
-def single(df: DataFrame, cohort_year: int) -> DataFrame:
-    return df.where(F.col("cohort") == cohort_year).drop("cohort")
