@@ -4,7 +4,7 @@ A line ends at a line break or at the end of a sentence, and long sentences wrap
 so passages that were pasted into running text count too. Every three consecutive lines are hashed,
 windows that occur more than once anywhere are found, and of each the first
 occurrence (smallest document id, then position) stays. Later occurrences are
-merged into ranges of lines and cut out of their texts.
+merged into ranges of lines, and ranges of some length are cut out of their texts.
 
 Texts of fewer than three lines stay as they are, as do null texts. Lines
 compare without regard to case and surrounding white space. A null document id
@@ -23,27 +23,34 @@ LINE = r"(?s)[^.!?\n]{60,}?\s+|.+?(?:[.!?]\s+|\n\s*|\z)"
 WINDOW = 3
 
 
+def lines_of(text: str) -> Column:
+    return F.regexp_extract_all(text, F.lit(LINE), F.lit(0))
+
+
 def line_hashes(lines: Column) -> Column:
     return F.transform(lines, lambda line: F.xxhash64(F.lower(F.btrim(line, F.lit(" \t\r\n")))))
 
 
-def windows_of(lines: Column, hashes: Column, min_bytes: int) -> Column:
-    """(hash, position) of each window that holds at least ``min_bytes`` bytes."""
-    starts = F.when(F.size(lines) >= WINDOW, F.sequence(F.lit(0), F.size(lines) - WINDOW)).otherwise(F.array().cast("array<int>"))
-    long_enough = F.filter(
-        starts, lambda i: sum((F.octet_length(F.get(lines, i + k)) for k in range(1, WINDOW)), F.octet_length(F.get(lines, i))) >= min_bytes
-    )
+def windows_of(hashes: Column) -> Column:
+    """(hash, position) of each window."""
+    starts = F.when(F.size(hashes) >= WINDOW, F.sequence(F.lit(0), F.size(hashes) - WINDOW)).otherwise(F.array().cast("array<int>"))
     return F.transform(
-        long_enough,
+        starts,
         lambda i: F.struct(F.xxhash64(*(F.get(hashes, i + k) for k in range(WINDOW))).alias("hash"), i.alias("position")),
     )
 
 
-def repeated_windows(docs: DataFrame, min_bytes: int) -> DataFrame:
+def ranges_of(positions: Column) -> Column:
+    """(start, end) of the ranges of lines that overlapping windows at sorted positions cover."""
+    first = F.filter(positions, lambda p, i: (i == 0) | (F.get(positions, i - 1) + WINDOW <= p))
+    last = F.filter(positions, lambda p, i: (i == F.size(positions) - 1) | (F.get(positions, i + 1) >= p + WINDOW))
+    return F.zip_with(first, last, lambda a, b: F.struct(a.alias("start"), (b + WINDOW).alias("end")))
+
+
+def repeated_windows(docs: DataFrame) -> DataFrame:
     """Windows to remove: per document id the sorted (position, hash) of its later occurrences."""
-    split = docs.select("doc_id", F.regexp_extract_all("text", F.lit(LINE), F.lit(0)).alias("lines"))
-    hashed = split.withColumn("hashes", line_hashes(F.col("lines")))
-    ordered = hashed.select("doc_id", F.sort_array(windows_of(F.col("lines"), F.col("hashes"), min_bytes)).alias("windows"))
+    hashed = docs.select("doc_id", line_hashes(lines_of("text")).alias("hashes"))
+    ordered = hashed.select("doc_id", F.sort_array(windows_of(F.col("hashes"))).alias("windows"))
     # Sorted by hash, a window that repeats within its own text follows its first occurrence.
     marked = F.transform(
         "windows",
@@ -57,23 +64,29 @@ def repeated_windows(docs: DataFrame, min_bytes: int) -> DataFrame:
 
 
 def remove_repeated_lines(docs: DataFrame, min_bytes: int = 80) -> DataFrame:
-    """The documents without later occurrences of repeated three-line passages.
+    """The documents without later occurrences of repeated passages.
 
-    Adds ``n_lines_removed``. Windows of fewer than ``min_bytes`` bytes are
-    too common by chance and are not compared.
+    Adds ``n_lines_removed``. Repeated ranges of fewer than ``min_bytes`` bytes
+    are too common by chance and stay.
     """
-    later = repeated_windows(docs, min_bytes).withColumnRenamed("doc_id", "later_doc_id")
+    later = repeated_windows(docs).withColumnRenamed("doc_id", "later_doc_id")
     joined = docs.join(later, F.col("doc_id").eqNullSafe(F.col("later_doc_id")), "left")
-    split = joined.withColumn("lines", F.when(F.col("later").isNotNull(), F.regexp_extract_all("text", F.lit(LINE), F.lit(0))))
+    split = joined.withColumn("lines", F.when(F.col("later").isNotNull(), lines_of("text")))
     hashed = split.withColumn("hashes", line_hashes(F.col("lines")))
     # Rows that share an id can differ in text, so a window must be in this very text.
     own = F.filter("later", lambda w: F.xxhash64(*(F.get(F.col("hashes"), w["position"] + k) for k in range(WINDOW))) == w["hash"])
     placed = hashed.withColumn("positions", F.transform(own, lambda w: w["position"]))
+
+    def slice_of(start: Column, end: Column) -> Column:
+        return F.when(end > start, F.slice("lines", start + 1, end - start)).otherwise(F.array().cast("array<string>"))
+
+    long_enough = F.filter(ranges_of(F.col("positions")), lambda r: F.octet_length(F.array_join(slice_of(r["start"], r["end"]), "")) >= min_bytes)
+    placed = placed.withColumn("ranges", long_enough)
     kept = F.flatten(
         F.zip_with(
-            F.concat(F.array(F.lit(0)), F.transform("positions", lambda p: p + WINDOW)),
-            F.concat("positions", F.array(F.size("lines"))),
-            lambda start, end: F.when(end > start, F.slice("lines", start + 1, end - start)).otherwise(F.array().cast("array<string>")),
+            F.concat(F.array(F.lit(0)), F.transform("ranges", lambda r: r["end"])),
+            F.concat(F.transform("ranges", lambda r: r["start"]), F.array(F.size("lines"))),
+            slice_of,
         )
     )
     result = placed.withColumn("kept_lines", kept)

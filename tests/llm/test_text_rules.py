@@ -35,17 +35,20 @@ def test_url_rules_equal_trying_every_rule(spark):
 
 
 def without_repeats(texts, min_bytes):
-    """Later three-line windows removed, one text after another."""
+    """Runs of later three-line windows removed, one text after another."""
     seen, out = set(), []
     for text in texts:
         lines = re.findall(LINE.replace(r"\z", r"\Z"), text)
         keys = [line.strip(" \t\r\n").lower() for line in lines]
-        covered = set()
+        runs = []
         for i in range(len(lines) - 2):
-            if sum(len(x.encode()) for x in lines[i : i + 3]) >= min_bytes:
-                if tuple(keys[i : i + 3]) in seen:
-                    covered |= {i, i + 1, i + 2}
-                seen.add(tuple(keys[i : i + 3]))
+            if tuple(keys[i : i + 3]) in seen:
+                if runs and i < runs[-1][1]:
+                    runs[-1][1] = i + 3
+                else:
+                    runs.append([i, i + 3])
+            seen.add(tuple(keys[i : i + 3]))
+        covered = {i for a, b in runs if len("".join(lines[a:b]).encode()) >= min_bytes for i in range(a, b)}
         out.append(("".join(x for i, x in enumerate(lines) if i not in covered), len(covered)))
     return out
 
@@ -70,3 +73,16 @@ def test_line_dedup_keeps_rows_without_or_with_shared_ids(spark):
     got = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.text for r in got)) == sorted([passage, passage, "other " + passage, "", "x. ", "End."])
     assert remove_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).agg(F.count("*")).first()[0] == 0
+
+
+def left_of(spark, first, second):
+    """What stays of the second text after the first."""
+    docs = spark.createDataFrame([(1, first), (2, second)], "doc_id long, text string")
+    return next(r.text for r in remove_repeated_lines(docs).collect() if r.doc_id == 2)
+
+
+def test_line_dedup_removes_long_lists_of_short_lines(spark):
+    """A made-up menu: each three lines are under the least length, the whole is not."""
+    menu = "".join(f"item {k}\n" for k in range(60))
+    assert left_of(spark, f"Start here.\n{menu}", f"Another page.\n{menu}The end.") == "Another page.\nThe end."
+    assert left_of(spark, "yes\nno\nyes\nmore", "Well\nyes\nno\nyes\nless") == "Well\nyes\nno\nyes\nless"
