@@ -1,8 +1,9 @@
 """Removal of repeated passages by overlapping windows of three lines.
 
-A line ends at a line break or at the end of a sentence, and long sentences wrap,
-so passages that were pasted into running text count too. Every three consecutive lines are hashed,
-windows that occur more than once anywhere are found, and of each the first
+A line ends at a line break, at the end of a sentence, and after every word whose
+last two bytes are of a certain kind. All of these depend on the passage alone, so
+equal passages are cut alike wherever they stand. Every three consecutive lines are
+hashed, windows that occur more than once anywhere are found, and of each the first
 occurrence (smallest document id, then position) stays. Later occurrences are
 merged into ranges of lines, and ranges of some length are cut out of their texts.
 
@@ -17,18 +18,34 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: A line with the white space that follows it; the lines of a text joined give the text.
-#: A sentence wraps at the first white space after 60 characters.
-LINE = r"(?s)[^.!?\n]{60,}?\s+|.+?(?:[.!?]\s+|\n\s*|\z)"
+BLANK = r"[ \t-\r]"
+
+
+def bytes_like(k: int) -> str:
+    """A regular expression for a quarter of all bytes; large and small letters are in the same one."""
+    return "[" + "".join(f"\\x{b:02X}" for b in range(k, 256, 4)) + "]"
+
+
+#: About every fifth word ends in one of these pairs, in any script.
+WORD_ENDS = "|".join(bytes_like(a) + bytes_like(b) for a, b in [(0, 0), (1, 1), (2, 0), (3, 3)])
+#: Full stops, exclamation and question marks of Chinese and Japanese, and every 16th character of these scripts.
+UNSPACED_ENDS = r"\xE3\x80\x82|\xEF\xBC[\x81\x9F]|[\xE3-\xE9][\x80-\xBF][\x84\x93\xA2\xB1]"
+#: A line with the white space that follows it, in the bytes of a text; the lines of a text joined give the text.
+LINE = rf"(?s).+?(?:{BLANK}(?:(?<=[.!?]{BLANK})|(?<=(?:{WORD_ENDS}){BLANK})){BLANK}*|\n{BLANK}*|(?<={UNSPACED_ENDS})|\z)"
 WINDOW = 3
 
 
 def lines_of(text: str) -> Column:
-    return F.regexp_extract_all(text, F.lit(LINE), F.lit(0))
+    """The lines of a text, each byte as one character."""
+    return F.regexp_extract_all(F.decode(F.col(text).cast("binary"), "ISO-8859-1"), F.lit(LINE), F.lit(0))
+
+
+def as_text(line: Column) -> Column:
+    return F.encode(line, "ISO-8859-1").cast("string")
 
 
 def line_hashes(lines: Column) -> Column:
-    return F.transform(lines, lambda line: F.xxhash64(F.lower(F.btrim(line, F.lit(" \t\r\n")))))
+    return F.transform(lines, lambda line: F.xxhash64(F.lower(F.btrim(as_text(line), F.lit(" \t\r\n")))))
 
 
 def windows_of(hashes: Column) -> Column:
@@ -80,7 +97,7 @@ def remove_repeated_lines(docs: DataFrame, min_bytes: int = 80) -> DataFrame:
     def slice_of(start: Column, end: Column) -> Column:
         return F.when(end > start, F.slice("lines", start + 1, end - start)).otherwise(F.array().cast("array<string>"))
 
-    long_enough = F.filter(ranges_of(F.col("positions")), lambda r: F.octet_length(F.array_join(slice_of(r["start"], r["end"]), "")) >= min_bytes)
+    long_enough = F.filter(ranges_of(F.col("positions")), lambda r: F.length(F.array_join(slice_of(r["start"], r["end"]), "")) >= min_bytes)
     placed = placed.withColumn("ranges", long_enough)
     kept = F.flatten(
         F.zip_with(
@@ -92,7 +109,7 @@ def remove_repeated_lines(docs: DataFrame, min_bytes: int = 80) -> DataFrame:
     result = placed.withColumn("kept_lines", kept)
     return result.select(
         *(
-            F.when(F.col("later").isNull(), F.col("text")).otherwise(F.array_join("kept_lines", "")).alias("text") if c == "text" else c
+            F.when(F.col("later").isNull(), F.col("text")).otherwise(as_text(F.array_join("kept_lines", ""))).alias("text") if c == "text" else c
             for c in docs.columns
         ),
         F.coalesce(F.size("lines") - F.size("kept_lines"), F.lit(0)).alias("n_lines_removed"),

@@ -38,7 +38,7 @@ def without_repeats(texts, min_bytes):
     """Runs of later three-line windows removed, one text after another."""
     seen, out = set(), []
     for text in texts:
-        lines = re.findall(LINE.replace(r"\z", r"\Z"), text)
+        lines = [x.encode("latin-1").decode() for x in re.findall(LINE.replace(r"\z", r"\Z"), text.encode().decode("latin-1"))]
         keys = [line.strip(" \t\r\n").lower() for line in lines]
         runs = []
         for i in range(len(lines) - 2):
@@ -86,3 +86,17 @@ def test_line_dedup_removes_long_lists_of_short_lines(spark):
     menu = "".join(f"item {k}\n" for k in range(60))
     assert left_of(spark, f"Start here.\n{menu}", f"Another page.\n{menu}The end.") == "Another page.\nThe end."
     assert left_of(spark, "yes\nno\nyes\nmore", "Well\nyes\nno\nyes\nless") == "Well\nyes\nno\nyes\nless"
+
+
+def test_line_dedup_finds_unmarked_passages_at_any_offset(spark):
+    """Made-up words without sentence marks, with and without spaces between them."""
+    draw = random.Random(3)
+    letters = {" ": "etaoinshrdlu", " \u200b": "अआकखगघचजतदनपमयरलवसह", "": [chr(c) for c in range(0x4E00, 0x9000, 7)]}
+    for gap, script in letters.items():
+        new = lambda n: gap.join("".join(draw.choice(script) for _ in range(draw.randrange(2, 9))) for _ in range(n)) + gap
+        rows, passages = [], [new(55) for _ in range(60)]
+        for k, passage in enumerate(passages):
+            rows += [(2 * k, new(draw.randrange(5, 40)) + passage + new(20)), (2 * k + 1, new(draw.randrange(5, 40)) + passage + new(20))]
+        got = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+        assert sum(r.n_lines_removed > 0 for r in got if r.doc_id % 2) >= 57
+        assert not any(r.n_lines_removed for r in got if r.doc_id % 2 == 0)
