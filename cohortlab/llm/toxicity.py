@@ -30,6 +30,10 @@ DECAY = 0.7
 #: Resemblance below this counts as none.
 LEAST_KERNEL = 0.6
 SHARPNESS = 8
+#: Words that only insert up to two letters keep most of a landmark's weight.
+INSERTED, SHARPNESS_INSERTED = 2, 0.25
+#: Shorter landmarks stand in too many plain words, such as "ass" in "class".
+LEAST_INSERTABLE = 4
 #: Pairs compared at a time.
 CHUNK = 8192
 
@@ -70,6 +74,16 @@ def subsequence_kernel(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     raise AssertionError
 
 
+def only_inserted(texts: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """Whether each text is its landmark with at most ``INSERTED`` letters put in, row by row."""
+    rows, marks = np.arange(len(marks)), np.pad(marks, ((0, 0), (0, 1)))
+    place = np.zeros(len(marks), dtype=np.int64)
+    for column in texts.T:
+        place += (column > 0) & (marks[rows, place] == column)
+    size = (marks > 0).sum(axis=1)
+    return (place == size) & (size >= LEAST_INSERTABLE) & ((texts > 0).sum(axis=1) - size <= INSERTED)
+
+
 def masks(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The letters and the letter pairs of each word as bit masks."""
     codes = letters(words, max(map(len, words), default=1) + 1).astype(np.uint64)
@@ -80,10 +94,11 @@ def masks(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def resemblance(words: list[str], landmarks: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Normalised kernel of words and landmarks where it reaches ``LEAST_KERNEL``: word, landmark, value.
+    """Normalised kernel of words and landmarks that are close: word, landmark, value.
 
     Only words of up to twice a landmark's length, with nearly all of its letters
-    and half of its letter pairs, are compared. A power sharpens the kernel.
+    and all but a few of its letter pairs, are compared. A power sharpens the kernel
+    where it reaches ``LEAST_KERNEL``, and a root lifts it where letters are only inserted.
     """
     lengths = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
     short = np.flatnonzero((lengths >= ORDER) & (lengths <= 2 * max(map(len, landmarks), default=0)))
@@ -92,21 +107,22 @@ def resemblance(words: list[str], landmarks: list[str]) -> tuple[np.ndarray, np.
     near = []
     for landmark, wanted, wanted_pairs in zip(landmarks, *masks(landmarks)):
         fits = np.bitwise_count(wanted & ~single) <= len(landmark) // 6
-        fits &= np.bitwise_count(wanted_pairs & ~pairs) <= len(landmark) // 3
+        fits &= np.bitwise_count(wanted_pairs & ~pairs) <= max(INSERTED, len(landmark) // 3)
         near.append(fits & (lengths[short] <= 2 * len(landmark)))
     place, mark = np.nonzero(np.array(near).reshape(len(landmarks), len(short)).T)
     word = short[place]
     marks = letters(landmarks, max(map(len, landmarks), default=1))
     mark_own = subsequence_kernel(marks, marks)
-    value = np.zeros(len(word))
+    value, inserted = np.zeros(len(word)), np.zeros(len(word), dtype=bool)
     for k in range(0, len(word), CHUNK):
         part, m = word[k : k + CHUNK], mark[k : k + CHUNK]
         distinct, back = np.unique(part, return_inverse=True)
         texts = letters([words[i] for i in distinct], int(lengths[part].max()))
         own = subsequence_kernel(texts, texts)[back] * mark_own[m]
         value[k : k + CHUNK] = subsequence_kernel(texts[back], marks[m]) / np.sqrt(own)
-    close = value >= LEAST_KERNEL
-    return word[close], mark[close], value[close] ** SHARPNESS
+        inserted[k : k + CHUNK] = only_inserted(texts[back], marks[m])
+    close = inserted | (value >= LEAST_KERNEL)
+    return word[close], mark[close], value[close] ** np.where(inserted[close], SHARPNESS_INSERTED, SHARPNESS)
 
 
 def plain_vocabulary(words: Words) -> list[str]:

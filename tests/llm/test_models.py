@@ -117,6 +117,9 @@ def test_toxicity_on_held_out_and_disguised_texts(spark):
     disguised = spark.createDataFrame([(1, "the Dumb-Head again"), (2, "never n.i.t.w.i.t."), (3, "a dumbxhead"), (4, "the market")], "doc_id long, text string")
     scores = {r.doc_id: r.score for r in score_toxicity(disguised, model).collect()}
     assert min(scores[1], scores[2]) > 0.5 and scores[3] > 2 * scores[4]
+    inserted = ["a dumbxhead", "the duxmbhqead", "never nitxwit", "a nxitwxit", "fatfqool again", "fxatfoxol"]
+    table = spark.createDataFrame([(i, t) for i, t in enumerate(inserted)], "doc_id long, text string")
+    assert [r.predicted for r in score_toxicity(table, model).collect()] == [1] * len(inserted)
     odd = score_toxicity(odd_documents(spark), model).collect()
     assert len(odd) == len(ODD_ROWS) and all(0 <= r.score < 0.5 for r in odd)
     nothing = train(docs, labels.where("toxic = 0"))
