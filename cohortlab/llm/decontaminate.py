@@ -32,8 +32,11 @@ from cohortlab.llm.text import Words, split_words, text_slices
 INDEX_BYTES = 16 << 20
 #: Items per block of the index.
 BLOCK_ITEMS = 4
-#: Words in more than this share of the blocks only enter the bounds as a sum per block.
+#: Words in more than this share of the blocks only enter the bounds as a sum per block,
+#: except in blocks where that sum alone could retrieve an item.
 COMMON_SHARE = 0.1
+#: Sums of weights in another order differ by less.
+ROUNDING = 1e-9
 K1, B = 1.2, 0.75
 NOT_IN_WORDS = r"[^\p{L}\p{N}]+"
 MATCH_SCHEMA = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
@@ -70,9 +73,12 @@ def overlap(part: list[str], passage: list[str]) -> float:
 
 
 class ItemIndex:
-    """Postings of the items with the largest weight per block."""
+    """Postings of the items with the largest weight per block.
 
-    def __init__(self, items: list[tuple[int, str]]):
+    An item that reaches ``threshold`` in a passage has at least one word there with a posting of its block.
+    """
+
+    def __init__(self, items: list[tuple[int, str]], threshold: float):
         self.ids = [i for i, _ in items]
         questions, answers = zip(*(question_and_answer(text) for _, text in items))
         self.parts = list(zip(text_words(list(questions)), text_words(list(answers))))
@@ -92,6 +98,7 @@ class ItemIndex:
                 self.postings[word][k] = weight / total
         n_blocks = -(-len(items) // BLOCK_ITEMS)
         essential, common = {}, np.zeros(len(items))
+        summed: dict[str, dict[int, float]] = {}
         for word, found in self.postings.items():
             most: dict[int, float] = defaultdict(float)
             for k, weight in found.items():
@@ -100,6 +107,17 @@ class ItemIndex:
                 essential[word] = most
             else:
                 common[list(found)] += list(found.values())
+                summed[word] = most
+        for k in np.flatnonzero(common >= threshold - ROUNDING).tolist():
+            block = k // BLOCK_ITEMS
+            for word in sorted(summed.keys() & set(words[k]), key=lambda w: (document_frequency[w], w)):
+                if common[k] < threshold - ROUNDING:
+                    break
+                if block in essential.get(word, {}):
+                    continue
+                essential.setdefault(word, {})[block] = summed[word][block]
+                for other in range(block * BLOCK_ITEMS, min((block + 1) * BLOCK_ITEMS, len(items))):
+                    common[other] -= self.postings[word].get(other, 0)
         self.common = np.array([common[k : k + BLOCK_ITEMS].max() for k in range(0, len(items), BLOCK_ITEMS)])
         self.vocabulary = pa.array(list(essential), pa.string())
         sizes = np.array([len(b) for b in essential.values()], dtype=np.int64)
@@ -127,7 +145,7 @@ class ItemIndex:
         for stretch in (passages, passages + blocks):
             spot = np.minimum(np.searchsorted(keys, stretch), max(len(keys) - 1, 0))
             bounds += np.where(keys[spot] == stretch, sums[spot], 0) if len(keys) else 0
-        found = passages[bounds >= threshold]
+        found = passages[bounds >= threshold - ROUNDING]
         return np.maximum(found // blocks, 0), found % blocks
 
     def scores(self, passage: list[str], block: int) -> dict[int, float]:
@@ -188,7 +206,7 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, threshold: float = 0
         part = texts.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == k) if parts > 1 else texts
         rows = sorted((tuple(r) for r in part.distinct().collect()), key=repr)
         if rows:
-            found.append(search(docs, ItemIndex(rows), threshold, least_overlap))
+            found.append(search(docs, ItemIndex(rows, threshold), threshold, least_overlap))
     return reduce(DataFrame.unionByName, found) if found else docs.sparkSession.createDataFrame([], MATCH_SCHEMA)
 
 

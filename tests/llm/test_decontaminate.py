@@ -30,3 +30,13 @@ def test_finds_every_item_that_scoring_all_pairs_finds(spark):
     kept = {r.doc_id for r in drop_contaminated(table.where("doc_id is not null"), bench).collect()}
     assert kept == {i for i, *_ in docs if i is not None} - {i for i, _ in want}
     assert find_benchmark_items(table, bench.limit(0)).count() == 0 == find_benchmark_items(table.limit(0), bench).count()
+
+
+def test_finds_items_whose_words_are_all_common(spark):
+    """Made-up items; one of them is in the benchmark six times, in six blocks of the index."""
+    copies = [0, 40, 80, 120, 160, 199]
+    repeated = "Which river runs past the old mill. The green one."
+    items = [(i, repeated if i in copies else " ".join(f"q{i}x{k}" for k in range(9)) + f". a{i}.") for i in range(200)]
+    docs = spark.createDataFrame([(1, f"before it {repeated} behind it"), (2, "before it behind it")], "doc_id long, text string")
+    got = find_benchmark_items(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in got) == [(1, i) for i in copies]
