@@ -13,10 +13,12 @@ from cohortlab.llm.lm_scoring import pseudo_likelihood
 from cohortlab.llm.near_dup import near_duplicate_groups
 from cohortlab.llm.packing import pack_documents
 from cohortlab.llm.quality import judge_quality
+from cohortlab.llm.source_divergence import source_divergence
 from cohortlab.llm.token_counts import count_tokens
 from cohortlab.llm.token_files import read_token_files, write_token_files
 from cohortlab.llm.toxicity import score_toxicity, train
 from cohortlab.llm.url_rules import judge_urls
+from cohortlab.llm.vector_codes import compress_vectors
 from cohortlab.sources.tables import read_table
 
 #: Host, path and verdict of the standing crawl rules.
@@ -78,3 +80,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Masked pseudo-likelihood of every document."""
     return pseudo_likelihood(read_table(spark, data_dir, "documents"))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compress every embedding to four bytes and report what that loses."""
+    return compress_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def source_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the vocabulary of every source with the other sources of its language."""
+    return source_divergence(read_table(spark, data_dir, "documents"))
