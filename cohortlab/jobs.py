@@ -14,8 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.plans import cohort, evaluation, explore, ingest, latent, matrix, network, outcomes, panel, profiling, progress
-from cohortlab.plans.context import Extracts, drop_cohort
+from cohortlab.plans import cohort, early_warning, evaluation, explore, ingest, latent, matrix, network, outcomes, panel, profiling, progress
+from cohortlab.plans.catalogue import FAMILIES
+from cohortlab.plans.context import Extracts, FileExtracts, drop_cohort
 from cohortlab.sources import store, tables
 
 COHORT = cohort.DEFAULT_COHORT
@@ -145,6 +146,12 @@ def outcome_by_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.outcome_distribution(labels)
 
 
+def outcomes_by_programme_family(spark: SparkSession, data_dir: str, cohort_year: int = COHORT) -> DataFrame:
+    """How the students of seven programme families end up, each family a study of its own."""
+    labels = Extracts(spark, data_dir).chain(cohort_year, FAMILIES).labels
+    return drop_cohort(outcomes.outcome_distribution(labels)).withColumnRenamed("population", "family")
+
+
 def cohort_funnel(spark: SparkSession, data_dir: str, cohort_year: int = COHORT) -> DataFrame:
     """Plans, students and mark rows surviving each stage, and students per outcome.
 
@@ -198,6 +205,19 @@ def build_feature_matrix(spark: SparkSession, data_dir: str, keep_discontinued:
     return drop_cohort(_matrix(spark, data_dir, keep_discontinued=keep_discontinued, report=True))
 
 
+def study_from_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The matrix of ``build_feature_matrix``, from the extract files in ``folder``.
+
+    Reads all of its folders ``plans``, ``students`` and ``marks``. Lines that cannot be
+    parsed and students without an outcome are written to report tables.
+    """
+    x = FileExtracts(spark, folder)
+    store.write_table(x.rejected(), "rejected_lines")
+    found, unlabelled = x.chain().matrix()
+    store.write_table(unlabelled, "unlabelled_students")
+    return drop_cohort(found)
+
+
 def build_binary_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best marks with the binary graduated outcome; long form, unlabelled students reported."""
     return drop_cohort(_matrix(spark, data_dir, binary=True, report=True))
@@ -236,6 +256,23 @@ def export_threshold_family(spark: SparkSession, data_dir: str, out_dir: str | N
     return manifest.drop("path")
 
 
+def export_study_setups(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the sixteen datasets with discontinued students kept, and with the binary outcome.
+
+    The manifest is counted from the files as written.
+    """
+    target = (out_dir or store.new_version_path(spark, "setup_exports")).rstrip("/")
+    chain = Extracts(spark, data_dir).chain()
+    setups = {"with_discontinued": {"keep_discontinued": True}, "binary": {"binary": True}}
+    manifests = []
+    for setup, options in setups.items():
+        written = matrix.export_threshold_family(chain.matrix(**options)[0], f"{target}/{setup}")
+        counted = matrix.exported_sizes(spark, f"{target}/{setup}")
+        manifest = written.select("dataset", "threshold", "banded").join(counted, "dataset")
+        manifests.append(manifest.select(F.lit(setup).alias("setup"), "*"))
+    return manifests[0].unionByName(manifests[1])
+
+
 # ---------------------------------------------------------------- exploration of marks
 
 
@@ -421,6 +458,12 @@ def predict_outcome_tan(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.predict_tan(model, structure, cpt)
 
 
+def early_warning_scores(spark: SparkSession, data_dir: str, training_cohort: int = COHORT) -> DataFrame:
+    """Chance to graduate of the first-year students of later intakes, from first-year marks alone."""
+    chain = Extracts(spark, data_dir).chain(ALL_COHORTS)
+    return early_warning.early_warning_scores(chain.clean, chain.binary_labels, training_cohort)
+
+
 # ---------------------------------------------------------------- latent classes
 
 

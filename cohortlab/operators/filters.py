@@ -1,13 +1,22 @@
-"""Row filters of the plan catalogue and the cohort."""
+"""Row filters of the plan catalogue, and the keys of studies that run together."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def study_keys(df: DataFrame, *more: str) -> list[str]:
+    """Columns that name the study a row belongs to, then ``more``.
+
+    Every row carries its intake year as ``cohort``. Where several study populations
+    run in one plan, it carries the ``population`` too.
+    """
+    return [name for name in ("population", "cohort") if name in df.columns] + list(more)
+
+
 def _as_list(value: str | Iterable[str] | None) -> list[str]:
     if value is None:
         return []

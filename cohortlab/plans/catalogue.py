@@ -2,12 +2,38 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.operators.filters import plan_filter
 
 
+@dataclass(frozen=True)
+class Population:
+    """Programmes studied together: their name prefix, an excluded pattern and the minimum duration."""
+
+    prefix: str
+    exclude: str | None
+    min_years: int
+
+
+ENGINEERING = Population("BEng", "Engage", 4)
+
+#: Programme families with their minimum years.
+FAMILIES = (
+    ENGINEERING,
+    Population("BEng Engage", None, 5),
+    Population("BSc", None, 3),
+    Population("BCom", None, 3),
+    Population("BA", None, 3),
+    Population("BEd", None, 4),
+    Population("LLB", None, 4),
+)
+
+
 def plan_catalogue(
     plans: DataFrame,
     prefix="BEng",
@@ -34,6 +60,15 @@ def selected_codes(catalogue: DataFrame) -> DataFrame:
     return catalogue.select("quali_code").distinct()
 
 
+def population_codes(plans: DataFrame, populations: Iterable[Population]) -> DataFrame:
+    """Distinct (population, quali_code) of several populations, named by prefix, in one pass."""
+    found = [
+        F.when(plan_filter(prefix=each.prefix, exclude=each.exclude), F.lit(each.prefix)) for each in populations
+    ]
+    first = plans.where(F.col("first_in_file"))
+    return first.select(F.explode(F.array_compact(F.array(*found))).alias("population"), "quali_code").distinct()
+
+
 def plan_name_lookup(plans: DataFrame) -> DataFrame:
     """Name of each code from the unfiltered catalogue; the latest year's file wins.
 

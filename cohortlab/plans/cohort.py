@@ -2,7 +2,9 @@
 
 Every function works on a set of intake years at once: rows carry a ``cohort``
 column, so selecting one cohort or all of them is the same plan. A student who
-enters as a first-year more than once belongs to each of those cohorts.
+enters as a first-year more than once belongs to each of those cohorts. Codes of
+several study populations carry a ``population`` column, and so does what is
+selected by them.
 """
 
 from __future__ import annotations
@@ -12,6 +14,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlab.operators.filters import study_keys
+
 DEFAULT_COHORT = 2011
 ALL_COHORTS = tuple(range(2011, 2018))
 EARLY_WINDOW = 3
@@ -26,11 +30,12 @@ def _cohort_list(cohorts: int | Iterable[int]) -> list[int]:
 def registrations_in_codes(panel: DataFrame, codes: DataFrame, cohorts) -> DataFrame:
     """Panel rows of the cohort years in one of the selected programme codes.
 
-    ``codes`` comes from the plan catalogue, a fixed-size table, so it is broadcast.
+    ``codes`` holds every code once, or once for each population. It comes from the
+    plan catalogue, a fixed-size table, so it is broadcast.
     """
     years = _cohort_list(cohorts)
     rows = panel.where(F.col("term").isin(*years))
-    return rows.join(F.broadcast(codes), "quali_code", "left_semi").withColumn("cohort", F.col("term"))
+    return rows.join(F.broadcast(codes), "quali_code").withColumn("cohort", F.col("term"))
 
 
 def graduations(panel: DataFrame) -> DataFrame:
@@ -48,15 +53,16 @@ def early_graduates(panel: DataFrame, codes: DataFrame, cohorts=DEFAULT_COHORT,
 
     Returns (cohort, student_id, grad_term), grad_term the earliest such term.
     """
-    candidates = registrations_in_codes(panel, codes, cohorts).select("cohort", "student_id").distinct()
+    registered = registrations_in_codes(panel, codes, cohorts)
+    candidates = registered.select(*study_keys(registered, "student_id")).distinct()
     joined = candidates.join(graduations(panel), "student_id").where(_in_early_window(window))
-    return joined.groupBy("cohort", "student_id").agg(F.min("grad_term").alias("grad_term"))
+    return joined.groupBy(*study_keys(joined, "student_id")).agg(F.min("grad_term").alias("grad_term"))
 
 
 def entrants(panel: DataFrame, codes: DataFrame, cohorts=DEFAULT_COHORT) -> DataFrame:
     """Distinct (cohort, student_id) of first-year registrations in a selected code."""
     rows = registrations_in_codes(panel, codes, cohorts).where(F.col("n_years") == 1)
-    return rows.select("cohort", "student_id").distinct()
+    return rows.select(*study_keys(rows, "student_id")).distinct()
 
 
 def cohort_members(panel: DataFrame, codes: DataFrame, cohorts=DEFAULT_COHORT, window: int = EARLY_WINDOW) -> DataFrame:
@@ -73,7 +79,7 @@ def cohort_history(panel: DataFrame, members: DataFrame, lookup: DataFrame) -> D
     with the plan name of its code (null for an unknown code)."""
     rows = members.join(panel, "student_id").where(F.col("term") >= F.col("cohort"))
     named = rows.join(F.broadcast(lookup.select("quali_code", "plan")), "quali_code", "left")
-    return named.select(*HISTORY_COLUMNS)
+    return named.select(*study_keys(named, *HISTORY_COLUMNS[1:]))
 
 
 def select_cohorts(

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from collections.abc import Iterable
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cohortlab.functions.columns import whole_number_or_null
+from cohortlab.operators.filters import study_keys
 from cohortlab.plans import catalogue, cohort, ingest, marks, matrix, outcomes, panel
-from cohortlab.sources import store, tables
+from cohortlab.sources import files, store, tables
 
 
 class Extracts:
@@ -67,25 +71,77 @@ class Extracts:
     def lookup(self) -> DataFrame:
         return catalogue.plan_name_lookup(self.plans)
 
-    def chain(self, cohorts=cohort.DEFAULT_COHORT) -> "CohortChain":
-        return CohortChain(self, cohorts)
+    def chain(self, cohorts=cohort.DEFAULT_COHORT, populations=None) -> "CohortChain":
+        return CohortChain(self, cohorts, populations)
+
+
+#: Header names of the mark files and the columns they fill.
+MARK_FILE_COLUMNS = {
+    "Student Number": "student_id",
+    "Term": "term",
+    "Course Code": "course_code",
+    "Session Desc": "session_desc",
+    "Semester Mark": "semester_mark",
+    "Final Mark": "final_mark",
+}
+
+
+class FileExtracts(Extracts):
+    """The same tables, read from the extract files themselves.
+
+    ``data_dir`` holds the folders ``plans``, ``students`` and ``marks`` with files
+    as ``<folder>/<year>...``; every file in them is read.
+    """
+
+    @cached_property
+    def _files(self) -> dict[str, DataFrame]:
+        rows, unreadable = files.read_delimited(self.spark, self.data_dir, "marks", MARK_FILE_COLUMNS)
+        typed = rows.withColumns(
+            {"student_id": whole_number_or_null("student_id"), "term": whole_number_or_null("term").try_cast("int")}
+        )
+        return {
+            tables.PLAN_LINES: files.read_lines(self.spark, self.data_dir, "plans"),
+            tables.ENROLMENT_LINES: files.read_lines(self.spark, self.data_dir, "students"),
+            tables.MARK_ROWS: self.stage(typed, "mark_file_rows"),
+            "unreadable": unreadable,
+        }
+
+    def raw(self, name: str) -> DataFrame:
+        return self._files[name]
+
+    def rejected(self) -> DataFrame:
+        """Lines that cannot be parsed: (file_name, line_no, line, reason)."""
+        no_student = self.raw(tables.MARK_ROWS).where("student_id IS NULL")
+        found = [
+            ingest.parse_plan_lines(self.raw(tables.PLAN_LINES))[1],
+            ingest.parse_enrolment_lines(self.raw(tables.ENROLMENT_LINES))[1],
+            no_student.select("file_name", "line_no", "line", F.lit("no student number").alias("reason")),
+            self.raw("unreadable"),
+        ]
+        return reduce(DataFrame.unionByName, found)
 
 
 class CohortChain:
-    """Cohort selection through to the labelled matrix for a set of intake years."""
+    """Cohort selection through to the labelled matrix for a set of intake years.
+
+    With ``populations``, the studies of all of them run in one plan, and every table
+    carries the column ``population``.
+    """
 
-    def __init__(self, extracts: Extracts, cohorts):
+    def __init__(self, extracts: Extracts, cohorts, populations: Iterable[catalogue.Population] | None = None):
         self.x = extracts
         self.cohorts = cohorts
+        self.populations = populations
 
     @cached_property
     def history(self) -> DataFrame:
-        history = cohort.select_cohorts(self.x.panel, self.x.codes, self.x.lookup, self.cohorts)
+        codes = catalogue.population_codes(self.x.plans, self.populations) if self.populations else self.x.codes
+        history = cohort.select_cohorts(self.x.panel, codes, self.x.lookup, self.cohorts)
         return self.x.stage(history, "cohort_history")
 
     @cached_property
     def _cohort_marks(self):
-        members = self.history.select("cohort", "student_id").distinct()
+        members = self.history.select(*study_keys(self.history, "student_id")).distinct()
         # Repeated loads of a line are exact copies, so the raw rows can be cut
         # to the members' rows before they are deduplicated: only the cohort's
         # rows are shuffled, never the whole mark table.
@@ -118,7 +174,7 @@ class CohortChain:
 
     @cached_property
     def labels(self) -> DataFrame:
-        return outcomes.label_outcomes(self.history, self.clean)
+        return outcomes.label_outcomes(self.history, self.clean, self.populations or (catalogue.ENGINEERING,))
 
     @cached_property
     def binary_labels(self) -> DataFrame:

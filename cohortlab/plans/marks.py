@@ -13,6 +13,7 @@ from cohortlab.functions.columns import (
     recode_failed_marks,
     session_tag,
 )
+from cohortlab.operators.filters import study_keys
 
 COHORT_MARK_COLUMNS = [
     "cohort",
@@ -41,30 +42,31 @@ CLEAN_COLUMNS = [
 
 def member_marks(marks: DataFrame, members: DataFrame) -> DataFrame:
     """Parsed mark rows of cohort members, one copy per cohort the student belongs to."""
-    keys = members.select("cohort", "student_id").distinct()
-    return marks.join(keys, "student_id").select(*COHORT_MARK_COLUMNS)
+    keys = members.select(*study_keys(members, "student_id")).distinct()
+    return marks.join(keys, "student_id").select(*study_keys(keys, *COHORT_MARK_COLUMNS[1:]))
 
 
 def base_terms(rows: DataFrame) -> DataFrame:
     """Earliest marked term of each cohort (one small row per cohort)."""
-    return rows.groupBy("cohort").agg(F.min("term").alias("base_term"))
+    return rows.groupBy(*study_keys(rows)).agg(F.min("term").alias("base_term"))
 
 
 def advanced_entrants(rows: DataFrame) -> DataFrame:
     """Members with a module in the cohort's earliest marked term whose level is
     not 1 (a non-digit level counts as not 1; rows with no mark count too)."""
-    with_base = rows.join(F.broadcast(base_terms(rows)), "cohort")
+    with_base = rows.join(F.broadcast(base_terms(rows)), study_keys(rows))
     level = course_level("course_code")
     hits = with_base.where((F.col("term") == F.col("base_term")) & ~F.coalesce(level == 1, F.lit(False)))
-    return hits.groupBy("cohort", "student_id", "base_term").agg(F.count(F.lit(1)).alias("n_modules"))
+    return hits.groupBy(*study_keys(hits, "student_id", "base_term")).agg(F.count(F.lit(1)).alias("n_modules"))
 
 
 def cohort_marks(marks: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(kept mark rows, advanced entrants) of the cohort members."""
     rows = member_marks(marks, members)
     advanced = advanced_entrants(rows)
-    kept = rows.join(advanced.select("cohort", "student_id"), ["cohort", "student_id"], "left_anti")
-    return kept.select(*COHORT_MARK_COLUMNS), advanced
+    keys = study_keys(rows, "student_id")
+    kept = rows.join(advanced.select(*keys), keys, "left_anti")
+    return kept.select(*rows.columns), advanced
 
 
 def flag_repeats(rows: DataFrame) -> DataFrame:
@@ -76,7 +78,7 @@ def flag_repeats(rows: DataFrame) -> DataFrame:
     rows once and a very popular module never needs one task to sort it whole.
     """
     order = F.struct("term", "file_name", "line_no")
-    keys = ["cohort", "student_id", "course_code"]
+    keys = study_keys(rows, "student_id", "course_code")
     firsts = rows.groupBy(*keys).agg(F.min(order).alias("first_attempt"))
     joined = rows.join(firsts, keys)
     return joined.withColumn("is_repeat", order != F.col("first_attempt")).drop("first_attempt")
@@ -97,8 +99,8 @@ def clean_marks(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     undergrad = kept.where(F.coalesce(course_level("course_code") < 5, F.lit(False)))
     flagged = flag_repeats(undergrad).withColumn("tag", session_tag("session_desc"))
     labelled = flagged.withColumn("label", module_label("course_code", "is_repeat", "tag"))
-    good = labelled.where(F.col("tag").isNotNull()).select(*CLEAN_COLUMNS)
+    good = labelled.where(F.col("tag").isNotNull()).select(*study_keys(labelled, *CLEAN_COLUMNS[1:]))
     bad = labelled.where(F.col("tag").isNull()).select(
-        *[c for c in CLEAN_COLUMNS if c != "label"], "session_desc", F.lit("unknown session").alias("reason")
+        *study_keys(labelled, *[c for c in CLEAN_COLUMNS[1:] if c != "label"]), "session_desc", F.lit("unknown session").alias("reason")
     )
     return good, bad

@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.functions.columns import mark_band
 from cohortlab.plans.outcomes import DISCONTINUED
-from cohortlab.sources.store import new_version_path
+from cohortlab.sources.files import split_fields
+from cohortlab.sources.store import write_table
 
 THRESHOLDS = (0, 10, 20, 50, 100, 150, 200, 300)
 ID_HEADER = "Student Number"
@@ -102,12 +103,11 @@ def export_threshold_family(
 ) -> DataFrame:
     """Write raw and banded semicolon datasets for each support threshold.
 
-    Each dataset has a header: ``Student Number``, the kept features sorted by
-    code point, ``Target``; absent cells read ``NA``. The cells are widened once
-    (one shuffle by student, with the sorted feature list passed to ``pivot``) and
-    written, and every dataset is a column subset of that wide table. Labels may
-    differ in case only, so a session with case-sensitive names writes them. Only the
-    feature names and their support reach the driver, never student rows.
+    Each dataset has a header in every file: ``Student Number``, the kept features
+    sorted by code point, ``Target``; absent cells read ``NA``. Each student's cells
+    are put in the order of all features once (one shuffle by student) and written,
+    and every dataset picks its columns from there. Labels may differ in case or blanks
+    only. Only the feature names and their support reach the driver, never student rows.
 
     Returns a manifest (dataset, threshold, banded, n_rows, n_columns, path).
     Expects one cohort; filter ``matrix`` first.
@@ -119,40 +119,53 @@ def export_threshold_family(
         for r in matrix.groupBy("feature").agg(F.count(F.lit(1)).alias("support")).collect()
     }
     features = sorted(support)
-    cells = matrix.select(
-        "student_id",
-        "target",
-        "feature",
-        F.col("value").cast("string").alias("raw"),
-        mark_band("value").alias("band"),
-    )
-    wide = (
-        cells.groupBy("student_id", "target")
-        .pivot("feature", features)
-        .agg(F.first("raw").alias("raw"), F.first("band").alias("band"))
-        if features
-        else cells.select("student_id", "target").distinct()
-    )
-    places = {f: k for k, f in enumerate(features)}
-    staged = new_version_path(spark, "wide_matrix")
-    names = [f"c{k}_{suffix}" for k in range(len(features)) for suffix in ("raw", "band")]
-    wide.toDF("student_id", "target", *names).write.parquet(staged)
-    exact = spark.newSession()
-    exact.conf.set("spark.sql.caseSensitive", "true")
-    wide = exact.read.parquet(staged)
+    cell = F.struct(F.col("value").cast("string").alias("raw"), mark_band("value").alias("band"))
+    taken = matrix.groupBy("student_id", "target").agg(F.map_from_entries(F.collect_list(F.struct("feature", cell))).alias("taken"))
+    ordered = F.transform(_literal(features, "string"), lambda name: F.try_element_at("taken", name))
+    wide = write_table(taken.select("student_id", "target", ordered.alias("cells")), "wide_matrix")
     n_rows = wide.count()
+    # Lines are put together here and written as the one column of a table, which spares
+    # Spark thousands of columns. No line holds this separator or this quote.
+    as_is = {"header": True, "sep": "\x01", "quote": "\x02", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
     rows = []
     for t in thresholds:
-        kept = [f for f in features if support[f] >= t]
+        kept = [k for k, f in enumerate(features) if support[f] >= t]
+        header = ";".join(_quoted(name) for name in [ID_HEADER, *(features[k] for k in kept), TARGET_HEADER])
         for banded in (False, True):
-            suffix = "band" if banded else "raw"
-            cols = [F.col("student_id").cast("string").alias(ID_HEADER)]
-            for f in kept:
-                cols.append(F.coalesce(F.col(f"c{places[f]}_{suffix}"), F.lit("NA")).alias(f))
-            cols.append(F.coalesce(F.col("target"), F.lit("NA")).alias(TARGET_HEADER))
+            values = F.transform(
+                _literal(kept, "int"), lambda k: F.coalesce(F.get("cells", k)["band" if banded else "raw"], F.lit("NA"))
+            )
+            line = F.concat_ws(";", F.col("student_id").cast("string"), values, F.coalesce("target", F.lit("NA")))
             name = dataset_name(int(t), banded)
             path = f"{out_dir.rstrip('/')}/{name}"
-            wide.select(*cols).write.mode("errorifexists").option("sep", ";").option("header", True).csv(path)
+            wide.select(line.alias(header)).write.options(**as_is).csv(path)
             rows.append((name, int(t), banded, n_rows, len(kept) + 2, path))
     schema = "dataset string, threshold int, banded boolean, n_rows bigint, n_columns bigint, path string"
     return spark.createDataFrame(rows, schema)
+
+
+def _literal(values: list, kind: str) -> F.Column:
+    return F.array(*map(F.lit, values)).cast(f"array<{kind}>")
+
+
+def _quoted(name: str) -> str:
+    return '"' + name.replace('"', '""') + '"' if ";" in name or '"' in name else name
+
+
+def exported_sizes(spark: SparkSession, out_dir: str) -> DataFrame:
+    """What the datasets below ``out_dir`` hold, counted from their files.
+
+    Returns (dataset, n_rows, n_columns, n_values): lines without headers, fields of a
+    line, and cells other than ``NA`` between the id and the target.
+    """
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    lines = spark.read.option("recursiveFileLookup", True).text(out_dir).select(
+        F.element_at(F.split(path, "/"), -2).alias("dataset"), split_fields("value").alias("fields")
+    )
+    header = F.col("fields")[0] == ID_HEADER
+    cells = F.filter(F.slice("fields", F.lit(2), F.size("fields") - 2), lambda cell: cell != "NA")
+    return lines.groupBy("dataset").agg(
+        F.count_if(~header).alias("n_rows"),
+        F.max(F.size("fields")).cast("bigint").alias("n_columns"),
+        F.coalesce(F.sum(F.when(~header, F.size(cells))), F.lit(0)).alias("n_values"),
+    )

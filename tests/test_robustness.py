@@ -75,3 +75,23 @@ def test_unconverged_trials_are_not_accepted(spark, patterns):
     counts = spark.createDataFrame(patterns, "factor string, pattern string, n long")
     trials = latent.latent_class_trials(counts, k=2, trials=2, max_iter=1)
     assert trials.where("converged or accepted").count() == 0
+
+
+def test_exported_sizes_are_those_of_the_files(spark, tmp_path):
+    rows = [
+        (1, "ABC 101 (S1)", 50.0, "Active"),
+        (1, " ABC 101 (S1)", 60.0, "Active"),
+        (2, 'odd; "name"', 900.0, "Active"),
+        (2, "ABC 101 (S1)", 5000.0, "Active"),
+    ]
+    cells = spark.createDataFrame(rows, "student_id long, feature string, value double, target string").repartition(3)
+    matrix.export_threshold_family(cells, str(tmp_path), thresholds=[0, 2, 9])
+    found = {r.dataset: (r.n_rows, r.n_columns, r.n_values) for r in matrix.exported_sizes(spark, str(tmp_path)).collect()}
+    assert found == {
+        "all_modules": (2, 5, 4),
+        "all_modules_(dsc)": (2, 5, 2),
+        "2_modules": (2, 3, 2),
+        "2_modules_(dsc)": (2, 3, 1),
+        "9_modules": (2, 2, 0),
+        "9_modules_(dsc)": (2, 2, 0),
+    }
