@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.plans import cohort, early_warning, evaluation, explore, ingest, latent, matrix, network, outcomes, panel, profiling, progress
+from cohortlab.plans import class_count, cohort, early_warning, evaluation, explore, ingest, latent, matrix, network, outcomes, panel, profiling, progress
 from cohortlab.plans.catalogue import FAMILIES
 from cohortlab.plans.context import Extracts, FileExtracts, drop_cohort
 from cohortlab.sources import store, tables
@@ -344,9 +344,11 @@ def class_feature_means(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- profiling
 
 
-def _state_model(spark: SparkSession, data_dir: str, support: int = profiling.STATE_SUPPORT) -> profiling.StateModel:
-    x = Extracts(spark, data_dir)
-    m = drop_cohort(_matrix(spark, data_dir, keep_discontinued=True)).withColumn("cohort", F.lit(COHORT))
+def _state_model(
+    spark: SparkSession, data_dir: str, support: int = profiling.STATE_SUPPORT, names: dict[str, str] | None = None
+) -> profiling.StateModel:
+    x = Extracts(spark, data_dir, names=names)
+    m, _ = x.chain().matrix(keep_discontinued=True)
     model = profiling.module_states(m, support)
     states = x.stage(model.states, "module_states")
     population = x.stage(model.population, "state_population")
@@ -467,8 +469,8 @@ def early_warning_scores(spark: SparkSession, data_dir: str, training_cohort: in
 # ---------------------------------------------------------------- latent classes
 
 
-def _clusters(spark, data_dir):
-    model = _state_model(spark, data_dir)
+def _clusters(spark, data_dir, names=None):
+    model = _state_model(spark, data_dir, names=names)
     x = Extracts(spark, data_dir)
     info = x.stage(network.feature_pair_information(model), "pair_information")
     n = model.population.count()
@@ -534,6 +536,13 @@ def latent_factor_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return latent.latent_factor_features(model, groups, assigned)
 
 
+def latent_class_select_by_bic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two to five latent classes for each module group of the large faculty, chosen by criterion."""
+    model, groups = _clusters(spark, data_dir, tables.FACULTY)
+    multi = groups.where(F.col("factor_size") > 1)
+    return class_count.class_counts(latent.factor_patterns(model, multi)[1], multi)
+
+
 # ---------------------------------------------------------------- evaluation
 
 

@@ -17,8 +17,12 @@ from cohortlab.sources import files, store, tables
 class Extracts:
     """The parsed extract tables of one data folder. Nothing runs until an action."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, materialize: bool = True):
+    def __init__(
+        self, spark: SparkSession, data_dir: str, materialize: bool = True, names: dict[str, str] | None = None
+    ):
+        """``names`` gives other names to some tables, like those of a single faculty."""
         self.spark = spark
+        self.names = names or {}
         self.data_dir = data_dir
         self.materialize = materialize
 
@@ -33,7 +37,7 @@ class Extracts:
         return store.write_table(df, f"stages/{name}")
 
     def raw(self, name: str) -> DataFrame:
-        return tables.read_table(self.spark, self.data_dir, name)
+        return tables.read_table(self.spark, self.data_dir, self.names.get(name, name))
 
     @cached_property
     def plans(self) -> DataFrame:

@@ -14,6 +14,9 @@ MARK_ROWS = "mark_rows"
 MARK_CODES = "mark_codes"
 OUTCOME_SCORES = "outcome_scores"
 
+#: The same extracts of one faculty with a large intake.
+FACULTY = {ENROLMENT_LINES: "faculty_enrolment_lines", MARK_ROWS: "faculty_mark_rows"}
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"

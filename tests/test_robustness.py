@@ -13,7 +13,16 @@ def test_summary_without_students_of_any_predicted_class(spark):
     rows = [("r", 1, "Gone", "A", 0.7), ("r", 1, "Gone", "B", 0.3), ("r", 2, "Gone", "A", 0.2), ("r", 2, "Gone", "B", 0.8)]
     scores = spark.createDataFrame(rows, "run_id string, student_id long, actual string, class_label string, p double")
     got = evaluation.evaluation_summary(scores).collect()
-    assert got and all(r.overall is None for r in got)
+    # Students of a class that is never predicted are all predicted wrong.
+    assert {r.metric: r.overall for r in got if r.overall is not None} == {"recall": 0.0}
+    assert {r.metric for r in got} == {"recall", "precision", "auc", "log_loss", "rmse"}
+
+
+def test_recall_counts_classes_that_were_never_scored(spark):
+    rows = [("r", s, actual, label, p) for s, actual in [(1, "A"), (2, "A"), (3, "Gone")] for label, p in [("A", 0.9), ("B", 0.1)]]
+    scores = spark.createDataFrame(rows, "run_id string, student_id long, actual string, class_label string, p double")
+    recall = evaluation.evaluation_summary(scores).where("metric = 'recall'").first()
+    assert (recall.overall, recall["mean"]) == (pytest.approx(2 / 3), 0.5)
 
 
 def test_crowded_scores_spread_over_buckets(spark):
