@@ -64,9 +64,16 @@ def plan_name_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_enrolment_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One enrolment per student and year, the earliest commenced; written as a table."""
-    x = Extracts(spark, data_dir)
-    return store.write_table(panel.enrolment_panel(x.enrolments), "enrolment_panel")
+    """One enrolment per student and year, the earliest commenced.
+
+    Merges the main extract files into a table, then the supplements that follow them.
+    """
+    lines = Extracts(spark, data_dir).enrolments
+    table = panel.panel_table(spark, store.new_version_path(spark, "enrolment_panel"))
+    supplement = F.col("file_name").contains("/supplement_")
+    table.upsert(lines.where(~supplement))
+    table.upsert(lines.where(supplement))
+    return panel.finish_panel(table.read())
 
 
 # ---------------------------------------------------------------- cohort

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cohortlab.functions.columns import years_in_programme
+from cohortlab.sources.keyed import KeyedTable
 
 PANEL_COLUMNS = [
     "student_id",
@@ -60,3 +62,25 @@ def finish_panel(winners: DataFrame) -> DataFrame:
 def enrolment_panel(enrolments: DataFrame) -> DataFrame:
     """One row per (student_id, term) from parsed enrolment lines."""
     return finish_panel(pick_winners(enrolments))
+
+
+#: What competes for a place in the panel, as stored between arrivals.
+CANDIDATE_SCHEMA = T.StructType(
+    [
+        T.StructField("student_id", T.LongType()),
+        T.StructField("term", T.IntegerType()),
+        *(T.StructField(name, T.StringType()) for name in ("quali_code", "commencement", "status", "file_name")),
+        T.StructField("line_no", T.LongType()),
+    ]
+)
+
+
+def panel_table(spark: SparkSession, root: str) -> KeyedTable:
+    """The winning line of each student and year, kept up to date as extract files arrive.
+
+    All lines of a file are of one year, so a new file rewrites that year only. Winners
+    without a commencement stay in the table, since later lines must beat them too;
+    ``finish_panel`` leaves them out. A line wins by its own values, so the order of
+    arrival does not matter, and files may arrive again.
+    """
+    return KeyedTable(spark, root, CANDIDATE_SCHEMA, "term", pick_winners)
