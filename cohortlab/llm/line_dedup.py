@@ -8,16 +8,18 @@ occurrence (smallest document id, then position) stays. Later occurrences are
 merged into ranges of lines, and ranges of some length are cut out of their texts.
 
 Texts of fewer than three lines stay as they are, as do null texts. Lines
-compare without regard to case and surrounding white space. A null document id
+compare without surrounding white space and with A-Z taken as a-z. A null document id
 counts as the last one; rows that share an id count as one document and are not
 compared with each other. Other columns pass through.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlab.sources.store import write_table
+
 BLANK = r"[ \t-\r]"
 
 
@@ -30,14 +32,20 @@ def bytes_like(k: int) -> str:
 WORD_ENDS = "|".join(bytes_like(a) + bytes_like(b) for a, b in [(0, 0), (1, 1), (2, 0), (3, 3)])
 #: Full stops, exclamation and question marks of Chinese and Japanese, and every 16th character of these scripts.
 UNSPACED_ENDS = r"\xE3\x80\x82|\xEF\xBC[\x81\x9F]|[\xE3-\xE9][\x80-\xBF][\x84\x93\xA2\xB1]"
-#: A line with the white space that follows it, in the bytes of a text; the lines of a text joined give the text.
-LINE = rf"(?s).+?(?:{BLANK}(?:(?<=[.!?]{BLANK})|(?<=(?:{WORD_ENDS}){BLANK})){BLANK}*|\n{BLANK}*|(?<={UNSPACED_ENDS})|\z)"
+#: The places between two lines, in the bytes of a text; the white space after a line belongs to it.
+CUT = rf"(?<={BLANK})(?<=(?:[.!?]|{WORD_ENDS}){BLANK}{{1,8}}|\n{BLANK}{{0,8}})(?!{BLANK}|\z)|(?<={UNSPACED_ENDS})(?!{BLANK}|\z)"
 WINDOW = 3
+#: Documents looked at to see which windows are frequent, and the share of them that makes a window so.
+LOOK = 0.01
+FREQUENT = 0.02
+#: Parts that the occurrences of a frequent window are dealt to.
+PARTS = 64
 
 
 def lines_of(text: str) -> Column:
-    """The lines of a text, each byte as one character."""
-    return F.regexp_extract_all(F.decode(F.col(text).cast("binary"), "ISO-8859-1"), F.lit(LINE), F.lit(0))
+    """The lines of a text, each byte as one character; none for an empty text."""
+    lines = F.split(F.decode(F.col(text).cast("binary"), "ISO-8859-1"), CUT)
+    return F.when(F.col(text) == "", F.array().cast("array<string>")).otherwise(lines)
 
 
 def as_text(line: Column) -> Column:
@@ -45,18 +53,49 @@ def as_text(line: Column) -> Column:
 
 
 def line_hashes(lines: Column) -> Column:
-    return F.transform(lines, lambda line: F.xxhash64(F.lower(F.btrim(as_text(line), F.lit(" \t\r\n")))))
+    return F.transform(lines, lambda line: F.xxhash64(F.lower(F.btrim(line, F.lit(" \t\r\n")))))
+
+
+def window_hash(hashes: Column, position: Column) -> Column:
+    return F.xxhash64(*(F.get(hashes, position + k) for k in range(WINDOW)))
 
 
-def windows_of(hashes: Column) -> Column:
-    """(hash, position) of each window."""
-    starts = F.when(F.size(hashes) >= WINDOW, F.sequence(F.lit(0), F.size(hashes) - WINDOW)).otherwise(F.array().cast("array<int>"))
-    return F.transform(
-        starts,
-        lambda i: F.struct(F.xxhash64(*(F.get(hashes, i + k) for k in range(WINDOW))).alias("hash"), i.alias("position")),
+def windows_in(docs: DataFrame) -> DataFrame:
+    """Every window of every text: ``doc_id``, ``position``, ``hash``."""
+    hashed = docs.select("doc_id", line_hashes(lines_of("text")).alias("hashes")).where(F.size("hashes") >= WINDOW)
+    following = lambda k: F.slice("hashes", k + 1, F.size("hashes") - WINDOW + 1)
+    return hashed.select("doc_id", F.posexplode(F.arrays_zip(*(following(k).alias(f"line_{k}") for k in range(WINDOW))))).select(
+        "doc_id", F.col("pos").alias("position"), F.xxhash64(*(F.col("col")[f"line_{k}"] for k in range(WINDOW))).alias("hash")
     )
 
 
+def frequent_windows(docs: DataFrame) -> DataFrame:
+    """Windows that seem to occur in many places; at most the mean number of windows a text over ``FREQUENT``.
+
+    They only decide how rows are dealt to tasks, so a missed one costs time and nothing else.
+    """
+    least = max(20.0, FREQUENT * LOOK * docs.count())
+    looked_at = windows_in(docs.select("doc_id", "text").sample(LOOK, seed=1))
+    return looked_at.groupBy("hash").agg(F.count("*").alias("n")).where(F.col("n") >= least).select("hash", F.lit(True).alias("frequent"))
+
+
+def repeated_windows(docs: DataFrame) -> DataFrame:
+    """Windows to remove: per document id the sorted (position, hash) of its later occurrences.
+
+    All windows are shuffled once, by hash. Those of a frequent window are dealt to
+    several parts, and the first ones of the parts are then compared with each other.
+    """
+    frequent = write_table(frequent_windows(docs), "frequent_windows")
+    part = F.when(F.col("frequent"), F.pmod(F.xxhash64("doc_id", "position"), F.lit(PARTS))).otherwise(0)
+    windows = windows_in(docs).join(F.broadcast(frequent), "hash", "left").withColumn("part", part.cast("int"))
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "position")
+    seen = windows.withColumn("first", F.min(place).over(Window.partitionBy("hash", "part")))
+    seen = write_table(seen.where(F.col("frequent") | (place != F.col("first"))), "repeated_windows")
+    firsts = seen.where("frequent").groupBy("hash").agg(F.min("first").alias("first_of_all"))
+    later = seen.join(F.broadcast(firsts), "hash", "left").where(F.col("first_of_all").isNull() | (place != F.col("first_of_all")))
+    return later.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("position", "hash"))).alias("later"))
+
+
 def ranges_of(positions: Column) -> Column:
     """(start, end) of the ranges of lines that overlapping windows at sorted positions cover."""
     first = F.filter(positions, lambda p, i: (i == 0) | (F.get(positions, i - 1) + WINDOW <= p))
@@ -64,22 +103,6 @@ def ranges_of(positions: Column) -> Column:
     return F.zip_with(first, last, lambda a, b: F.struct(a.alias("start"), (b + WINDOW).alias("end")))
 
 
-def repeated_windows(docs: DataFrame) -> DataFrame:
-    """Windows to remove: per document id the sorted (position, hash) of its later occurrences."""
-    hashed = docs.select("doc_id", line_hashes(lines_of("text")).alias("hashes"))
-    ordered = hashed.select("doc_id", F.sort_array(windows_of(F.col("hashes"))).alias("windows"))
-    # Sorted by hash, a window that repeats within its own text follows its first occurrence.
-    marked = F.transform(
-        "windows",
-        lambda w, i: F.struct(w["hash"], w["position"], ((i > 0) & (F.get(F.col("windows"), i - 1)["hash"] == w["hash"])).alias("again")),
-    )
-    windows = ordered.select("doc_id", F.inline(marked)).withColumn("again", F.coalesce("again", F.lit(False)))
-    repeated = windows.groupBy("hash").agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("n")).where("n > 1").drop("n")
-    other_document = F.coalesce(F.col("doc_id") != F.col("first_doc"), F.col("first_doc").isNotNull())
-    later = windows.join(repeated, "hash").where(F.col("again") | other_document)
-    return later.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("position", "hash"))).alias("later"))
-
-
 def remove_repeated_lines(docs: DataFrame, min_bytes: int = 80) -> DataFrame:
     """The documents without later occurrences of repeated passages.
 
@@ -91,7 +114,7 @@ def remove_repeated_lines(docs: DataFrame, min_bytes: int = 80) -> DataFrame:
     split = joined.withColumn("lines", F.when(F.col("later").isNotNull(), lines_of("text")))
     hashed = split.withColumn("hashes", line_hashes(F.col("lines")))
     # Rows that share an id can differ in text, so a window must be in this very text.
-    own = F.filter("later", lambda w: F.xxhash64(*(F.get(F.col("hashes"), w["position"] + k) for k in range(WINDOW))) == w["hash"])
+    own = F.filter("later", lambda w: window_hash(F.col("hashes"), w["position"]) == w["hash"])
     placed = hashed.withColumn("positions", F.transform(own, lambda w: w["position"]))
 
     def slice_of(start: Column, end: Column) -> Column:

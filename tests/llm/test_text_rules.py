@@ -1,9 +1,10 @@
 import random
 import re
 
+import regex
 from pyspark.sql import functions as F
 
-from cohortlab.llm.line_dedup import LINE, remove_repeated_lines
+from cohortlab.llm.line_dedup import CUT, remove_repeated_lines
 from cohortlab.llm.url_rules import judge_urls
 
 
@@ -38,7 +39,7 @@ def without_repeats(texts, min_bytes):
     """Runs of later three-line windows removed, one text after another."""
     seen, out = set(), []
     for text in texts:
-        lines = [x.encode("latin-1").decode() for x in re.findall(LINE.replace(r"\z", r"\Z"), text.encode().decode("latin-1"))]
+        lines = [x.encode("latin-1").decode() for x in regex.split("(?V1)" + CUT.replace(r"\z", r"\Z"), text.encode().decode("latin-1")) if x]
         keys = [line.strip(" \t\r\n").lower() for line in lines]
         runs = []
         for i in range(len(lines) - 2):
