@@ -26,6 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlab.llm.rows import number_rows
 from cohortlab.llm.text import Words, split_words, text_slices
 
 #: Bytes of item texts in one index.
@@ -211,5 +212,7 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, threshold: float = 0
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents without benchmark items, with all their columns."""
-    return docs.join(find_benchmark_items(docs, items).select("doc_id").distinct(), "doc_id", "left_anti")
+    """The documents without benchmark items, with all their columns; each row is judged by its own text."""
+    rows = number_rows(docs)
+    found = find_benchmark_items(rows.select(F.col("row").alias("doc_id"), "doc.text"), items)
+    return rows.join(found.select(F.col("doc_id").alias("row")).distinct(), "row", "left_anti").select("doc.*")

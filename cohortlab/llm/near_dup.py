@@ -2,13 +2,18 @@
 
 A document is the set of its five-word shingles, and documents with equal sets
 form a class at once. Several independent trees branch the classes: in each node
-they part by the minwise hash at a chosen position. Small nodes compare all their
-pairs; large ones compare everyone with two leaders. Pairs with similar signatures
-are confirmed on the full sets, and confirmed links join classes into groups. Large
-nodes whose members are not all in one group by then branch again.
+they part by the minwise hash at a chosen position.
 
-Two documents at the threshold part in the first node of a tree in a quarter of
-cases, so ``TREES`` trees miss about one such pair in a million.
+First everyone in a node is compared with its two leaders, which joins most large
+groups at a cost that grows with their size only. Then all pairs from different
+groups are compared in every node that has few members outside its largest group.
+The other nodes branch again until they are like that, and what is left after
+``DEPTH`` levels is compared in blocks, so that no node is ever dropped. Signatures
+select the pairs, and the full sets confirm them.
+
+Two documents at the threshold share the first node of a tree in three quarters of
+cases and a node six levels deeper in about half of those, which leaves one such pair
+in some two hundred apart in all ``TREES`` trees; in small nodes it is one in a million.
 
 A text without words has an empty set and no links; one of fewer than five words
 is a single shingle. Rows without an id or with a shared id take part like all
@@ -24,9 +29,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlab.llm.rows import number_rows
 from cohortlab.llm.text import split_words, text_slices
 from cohortlab.sources.store import write_table
 
@@ -36,9 +42,13 @@ THRESHOLD = 75
 #: Minwise positions per signature, one byte each.
 POSITIONS = 128
 TREES = 10
-#: Nodes up to this size compare all their pairs.
-SMALL_NODE = 24
-DEPTH = 6
+#: A node compares its pairs once it has no more members than this outside its largest group.
+SMALL_NODE = 128
+#: Members of the largest group that one task compares the others with at a time.
+BLOCK = 256
+DEPTH = 16
+#: Keys with more than one in this many rows are joined by broadcast; there are no more of them than this.
+HEAVY_KEYS = 1000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 SKETCH_SCHEMA = "doc_id long, n_shingles long, class long, signature binary, paths array<long>"
 
@@ -114,6 +124,58 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(sketch, SKETCH_SCHEMA)
 
 
+def join_evenly(rows: DataFrame, facts: DataFrame, key: str) -> DataFrame:
+    """Inner join of ``rows`` with one row of ``facts`` a key, where a key may hold a large share of the rows.
+
+    Both are read several times, so they should be written tables.
+    """
+    least = rows.count() / HEAVY_KEYS
+    heavy = write_table(rows.groupBy(key).agg(F.count("*").alias("n")).where(F.col("n") > least).select(key), "near_dup_heavy")
+    few = facts.join(F.broadcast(heavy), key, "left_semi")
+    others = rows.join(F.broadcast(heavy), key, "left_anti")
+    return rows.join(F.broadcast(few), key).unionByName(others.join(facts, key))
+
+
+def likely_similar(sizes: tuple[np.ndarray, np.ndarray], signatures: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """Whether pairs can reach the threshold by their sizes and, with a wide margin, their signatures."""
+    smaller, larger = np.minimum(*sizes), np.maximum(*sizes)
+    share = THRESHOLD / 100
+    # Four standard deviations below the threshold; small sets vary more.
+    least = share - 4 * np.sqrt(share * (1 - share) / np.minimum(smaller, POSITIONS))
+    return (100 * smaller >= THRESHOLD * larger) & ((signatures[0] == signatures[1]).mean(axis=1) >= least)
+
+
+def signature_rows(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint8).reshape(-1, POSITIONS)
+
+
+def shared_nodes(classes: DataFrame) -> DataFrame:
+    """Members of the trees' first nodes, with the node's lowest and highest class; lone members are left out."""
+    nodes = classes.select("class", F.posexplode("paths")).select("class", F.xxhash64("pos", "col").alias("node"))
+    nodes = write_table(nodes, "near_dup_nodes")
+    about = nodes.groupBy("node").agg(F.min("class").alias("first"), F.max("class").alias("last")).where("first != last")
+    return write_table(join_evenly(nodes, write_table(about, "near_dup_leaders"), "node"), "near_dup_nodes")
+
+
+def pairs_with_leaders(nodes: DataFrame, classes: DataFrame) -> DataFrame:
+    """Likely similar pairs of a node's members and its leaders.
+
+    Leaders are chosen by one order in all trees, so that a large group gets few of them.
+    """
+    led = nodes.select("class", F.explode(F.array("first", "last")).alias("leader")).where("class != leader").distinct()
+    own = led.join(classes.select("class", "n_shingles", "signature"), "class")
+    leaders = classes.select(F.col("class").alias("leader"), F.col("n_shingles").alias("n_leader"), F.col("signature").alias("s_leader"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = tuple(batch.column(c).to_numpy() for c in ("n_shingles", "n_leader"))
+            likely = likely_similar(sizes, tuple(signature_rows(batch.column(c)) for c in ("signature", "s_leader")))
+            yield batch.select(["class", "leader"]).filter(pa.array(likely))
+
+    pairs = join_evenly(write_table(own, "near_dup_led"), leaders, "leader").mapInArrow(compare, "class long, leader long")
+    return pairs.select(F.least("class", "leader").alias("a"), F.greatest("class", "leader").alias("b")).distinct()
+
+
 def branch(members: DataFrame, level: int) -> DataFrame:
     """Children of all nodes: those with equal signature bytes at a chosen position, or two in a third of the nodes.
 
@@ -128,69 +190,78 @@ def branch(members: DataFrame, level: int) -> DataFrame:
     return members.select("class", "root", F.explode(F.when(two, F.array(child(0), child(1))).otherwise(F.array(child(0)))).alias("node"))
 
 
-def meet(nodes: DataFrame, draw: Column) -> tuple[DataFrame, DataFrame]:
-    """Pairs from different groups that meet in the nodes, and the members of large nodes.
+def blocks_of(nodes: DataFrame) -> DataFrame:
+    """Deals nodes to blocks of bounded size in which all pairs from different groups meet.
 
-    ``nodes`` holds ``class``, ``root`` (its group so far) and ``node``. Small nodes give
-    all pairs; in large ones the members with the lowest and highest ``draw`` lead. Nodes
-    within one group are left out, since no pair of theirs could join anything.
+    ``main`` is a node's largest group. Members outside it visit every part of the
+    node; if they are many, they are parted too and everyone visits each of their parts.
     """
-    member = F.struct("class", "root")
-    about = nodes.groupBy("node").agg(
-        F.count("*").alias("size"), F.min_by(member, draw).alias("first"), F.max_by(member, draw).alias("last"),
-        (F.min("root") != F.max("root")).alias("mixed"),
+    outside = F.ceil(F.col("outside") / SMALL_NODE).cast("int")
+    parts = F.ceil(F.col("size") / BLOCK).cast("int")
+    drawn = F.xxhash64("class", "node")
+    met = F.transform(F.sequence(F.lit(0), outside - 1), lambda k: F.struct(k.alias("o"), F.pmod(drawn, parts).cast("int").alias("p")))
+    visited = F.transform(
+        F.sequence(F.lit(0), parts - 1), lambda k: F.struct(F.pmod(F.shiftright(drawn, 20), outside).cast("int").alias("o"), k.alias("p"))
     )
-    nodes = write_table(nodes.join(about.where("mixed"), "node"), "near_dup_nodes")
-    small = nodes.where(F.col("size") <= SMALL_NODE).groupBy("node").agg(F.sort_array(F.collect_set(member)).alias("all"))
-
-    def partners(a, i):
-        later = F.filter(F.slice("all", i + 2, F.size("all")), lambda b: b["root"] != a["root"])
-        return F.transform(later, lambda b: F.struct(a["class"].alias("a"), b["class"].alias("b")))
-
-    large = nodes.where(F.col("size") > SMALL_NODE)
-    led = large.select("class", "root", F.explode(F.array("first", "last")).alias("leader")).where("root != leader.root")
-    pairs = small.select(F.inline(F.flatten(F.transform("all", partners)))).unionByName(
-        led.select(F.least("class", "leader.class").alias("a"), F.greatest("class", "leader.class").alias("b"))
+    places = F.when(F.col("root") == F.col("main"), met).otherwise(F.array_union(met, visited))
+    return nodes.select("class", "root", "node", F.explode(places).alias("at")).select(
+        "class", "root", F.xxhash64("node", "at.o", "at.p").alias("block")
     )
-    return pairs, large.select("class", "root", "node")
 
 
-def deeper_pairs(large: DataFrame, roots: DataFrame, classes: DataFrame) -> DataFrame | None:
-    """Pairs from different groups that meet below the large nodes; none if all those lie within one group."""
-    nodes = with_root(large.drop("root"), roots)
-    mixed = nodes.groupBy("node").agg((F.min("root") != F.max("root")).alias("mixed")).where("mixed")
-    nodes = write_table(nodes.join(mixed, "node", "left_semi"), "near_dup_nodes")
+def small_blocks(nodes: DataFrame, classes: DataFrame) -> DataFrame:
+    """The blocks in which pairs from different groups meet, after branching: ``class``, ``root``, ``block``."""
     found = None
-    for level in range(1, DEPTH):
-        if nodes.isEmpty():
+    for level in range(DEPTH + 1):
+        groups = nodes.groupBy("node", "root").agg(F.count("*").alias("n"))
+        about = groups.groupBy("node").agg(F.sum("n").alias("size"), F.max(F.struct("n", "root")).alias("most"))
+        about = about.select("node", "size", F.col("most.root").alias("main"), (F.col("size") - F.col("most.n")).alias("outside"))
+        nodes = write_table(join_evenly(nodes, write_table(about.where("outside > 0"), "near_dup_about"), "node"), "near_dup_nodes")
+        small = F.lit(level == DEPTH) | (F.col("outside") <= SMALL_NODE)
+        blocks = blocks_of(nodes.where(small))
+        found = blocks if found is None else found.unionByName(blocks)
+        large = nodes.where(~small)
+        if large.isEmpty():
             break
-        children = branch(nodes.join(classes.select("class", "signature"), "class"), level)
-        pairs, nodes = meet(children, F.xxhash64("node", "class"))
-        found = pairs if found is None else found.unionByName(pairs)
+        nodes = write_table(branch(large.join(classes.select("class", "signature"), "class"), level), "near_dup_nodes")
     return found
 
 
-def similar_pairs(pairs: DataFrame, classes: DataFrame) -> DataFrame:
-    """Pairs that can reach the threshold by their sizes and, with a wide margin, their signatures."""
+def whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cuts rows sorted by block so that every block lies in one batch."""
+    held = None
+    for batch in batches:
+        if batch.num_rows:
+            held = batch if held is None else pa.concat_batches([held, batch])
+            blocks = held.column("block").to_numpy()
+            start = int(np.searchsorted(blocks, blocks[-1]))
+            if start:
+                yield held.slice(0, start)
+                held = held.slice(start)
+    if held is not None:
+        yield held
 
-    def side(name: str) -> DataFrame:
-        return classes.select(F.col("class").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("signature").alias(f"s_{name}"))
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a, b = (
-                np.frombuffer(b"".join(batch.column(c).to_pylist()), dtype=np.uint8).reshape(-1, POSITIONS) for c in ("s_a", "s_b")
-            )
-            smaller = np.minimum(*(batch.column(c).to_numpy() for c in ("n_a", "n_b")))
-            estimate = (a == b).mean(axis=1)
-            # Five standard deviations below the threshold; small sets vary more.
-            share = THRESHOLD / 100
-            likely = estimate >= share - 5 * np.sqrt(share * (1 - share) / np.minimum(smaller, POSITIONS))
-            yield batch.select(["a", "b"]).filter(pa.array(likely))
+def pairs_in_blocks(blocks: DataFrame, classes: DataFrame) -> DataFrame:
+    """Likely similar pairs from different groups that share a block."""
 
-    sized = pairs.distinct().join(side("a"), "a").join(side("b"), "b")
-    possible = 100 * F.least("n_a", "n_b") >= THRESHOLD * F.greatest("n_a", "n_b")
-    return sized.where(possible).mapInArrow(compare, "a long, b long")
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_blocks(batches):
+            member, root, block, size = (batch.column(c).to_numpy() for c in ("class", "root", "block", "n_shingles"))
+            signature = signature_rows(batch.column("signature"))
+            left, distance = np.arange(len(member)), 0
+            while len(left):
+                distance += 1
+                left = left[left + distance < len(member)]
+                left = left[block[left] == block[left + distance]]
+                a = left[root[left] != root[left + distance]]
+                b = a + distance
+                likely = likely_similar((size[a], size[b]), (signature[a], signature[b]))
+                pair = member[a[likely]], member[b[likely]]
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(*pair)), pa.array(np.maximum(*pair))], ["a", "b"])
+
+    rows = blocks.join(classes.select("class", "n_shingles", "signature"), "class")
+    return rows.repartition("block").sortWithinPartitions("block").mapInArrow(compare, "a long, b long").distinct()
 
 
 def texts_by_class(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -206,8 +277,7 @@ def texts_by_class(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs whose full sets reach the threshold."""
-    pairs = write_table(pairs, "near_dup_pairs")
+    """The pairs, a written table, whose full sets reach the threshold."""
     ends = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
     wanted = classes.join(ends, "class", "left_semi").select("first_id")
     texts = write_table(texts_by_class(docs, wanted), "near_dup_texts")
@@ -266,14 +336,13 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         .select("class", "first_id", "x.*"),
         "near_dup_classes",
     )
-    nodes = classes.select("class", F.col("class").alias("root"), F.posexplode("paths"))
-    # One order of leaders for all trees, so that a large group gets few of them.
-    met, large = meet(nodes.select("class", "root", F.xxhash64("pos", "col").alias("node")), F.col("class"))
-    roots = connected(confirmed(similar_pairs(met, classes), classes, docs))
-    deeper = deeper_pairs(large, roots, classes)
-    if deeper is not None:
-        joining = confirmed(similar_pairs(deeper, classes), classes, docs)
-        roots = roots if joining.isEmpty() else connected(roots.toDF("a", "b").union(joining))
+    nodes = shared_nodes(classes)
+    led = write_table(pairs_with_leaders(nodes, classes), "near_dup_pairs")
+    roots = connected(confirmed(led, classes, docs))
+    blocks = small_blocks(write_table(with_root(nodes.select("class", "node"), roots), "near_dup_nodes"), classes)
+    met = write_table(pairs_in_blocks(blocks, classes).join(led, ["a", "b"], "left_anti"), "near_dup_pairs")
+    if not met.isEmpty():
+        roots = connected(roots.toDF("a", "b").union(confirmed(met, classes, docs)))
 
     grouped = with_root(classes.select("class", "first_id"), roots)
     names = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
@@ -288,6 +357,12 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The documents without near copies of others, with all their columns."""
-    copies = near_duplicate_groups(docs).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti")
+    """The documents without near copies of others, with all their columns.
+
+    Of each group the row with the smallest id stays, and a single one of repeated rows.
+    """
+    rows = number_rows(docs)
+    groups = near_duplicate_groups(rows.select(F.col("row").alias("doc_id"), "doc.text")).select(F.col("doc_id").alias("row"), "component_id")
+    order = F.struct(F.col("doc.doc_id").isNull(), "doc.doc_id", "row")
+    first = rows.select("row", order.alias("order")).join(groups, "row").groupBy("component_id").agg(F.min("order").alias("first"))
+    return rows.join(first.select("first.row"), "row", "left_semi").select("doc.*")
