@@ -18,6 +18,9 @@ from cohortlab.llm.quality import keep_good_documents
 from cohortlab.sources.store import write_table
 from cohortlab.sources.tables import read_table
 
+#: Remains of a copy with fewer words than this are not worth keeping.
+LEAST_WORDS = 50
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
@@ -25,9 +28,16 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut later occurrences of repeated passages out of the texts."""
-    shortened = remove_repeated_lines(docs).drop("n_lines_removed")
-    return shortened.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Cut later occurrences of repeated passages out of the texts.
+
+    Documents that lose more than half of their text and keep fewer than ``LEAST_WORDS``
+    words were copies; their remains are dropped.
+    """
+    before = docs.withColumn("chars_before", F.length("text"))
+    shortened = write_table(remove_repeated_lines(before), "corpus_shortened_texts")
+    remains = (2 * F.length("text") < F.col("chars_before")) & (F.regexp_count("text", F.lit(r"[^ \t-\r]+")) < LEAST_WORDS)
+    kept = shortened.where(~F.coalesce(remains, F.lit(False))).drop("n_lines_removed", "chars_before")
+    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
