@@ -12,8 +12,9 @@ The other nodes branch again until they are like that, and what is left after
 select the pairs, and the full sets confirm them.
 
 Two documents at the threshold share the first node of a tree in three quarters of
-cases and a node six levels deeper in about half of those, which leaves one such pair
-in some two hundred apart in all ``TREES`` trees; in small nodes it is one in a million.
+cases, so ``TREES`` trees miss one such pair in a million. If those nodes are large, a
+pair also has to stay together below them, which about half do six levels deeper; then
+up to one pair in a hundred is missed.
 
 A text without words has an empty set and no links; one of fewer than five words
 is a single shingle. Rows without an id or with a shared id take part like all
@@ -43,9 +44,9 @@ THRESHOLD = 75
 POSITIONS = 128
 TREES = 10
 #: A node compares its pairs once it has no more members than this outside its largest group.
-SMALL_NODE = 128
+SMALL_NODE = 512
 #: Members of the largest group that one task compares the others with at a time.
-BLOCK = 256
+BLOCK = 512
 DEPTH = 16
 #: Keys with more than one in this many rows are joined by broadcast; there are no more of them than this.
 HEAVY_KEYS = 1000
@@ -127,12 +128,11 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
 def join_evenly(rows: DataFrame, facts: DataFrame, key: str) -> DataFrame:
     """Inner join of ``rows`` with one row of ``facts`` a key, where a key may hold a large share of the rows.
 
-    Both are read several times, so they should be written tables.
+    ``size`` in ``facts`` is the number of rows with the key. Both are read several
+    times, so they should be written tables.
     """
-    least = rows.count() / HEAVY_KEYS
-    heavy = write_table(rows.groupBy(key).agg(F.count("*").alias("n")).where(F.col("n") > least).select(key), "near_dup_heavy")
-    few = facts.join(F.broadcast(heavy), key, "left_semi")
-    others = rows.join(F.broadcast(heavy), key, "left_anti")
+    few = facts.where(F.col("size") > rows.count() / HEAVY_KEYS)
+    others = rows.join(F.broadcast(few.select(key)), key, "left_anti")
     return rows.join(F.broadcast(few), key).unionByName(others.join(facts, key))
 
 
@@ -153,8 +153,8 @@ def shared_nodes(classes: DataFrame) -> DataFrame:
     """Members of the trees' first nodes, with the node's lowest and highest class; lone members are left out."""
     nodes = classes.select("class", F.posexplode("paths")).select("class", F.xxhash64("pos", "col").alias("node"))
     nodes = write_table(nodes, "near_dup_nodes")
-    about = nodes.groupBy("node").agg(F.min("class").alias("first"), F.max("class").alias("last")).where("first != last")
-    return write_table(join_evenly(nodes, write_table(about, "near_dup_leaders"), "node"), "near_dup_nodes")
+    about = nodes.groupBy("node").agg(F.count("*").alias("size"), F.min("class").alias("first"), F.max("class").alias("last"))
+    return write_table(join_evenly(nodes, write_table(about.where("size > 1"), "near_dup_leaders"), "node"), "near_dup_nodes")
 
 
 def pairs_with_leaders(nodes: DataFrame, classes: DataFrame) -> DataFrame:
@@ -163,8 +163,9 @@ def pairs_with_leaders(nodes: DataFrame, classes: DataFrame) -> DataFrame:
     Leaders are chosen by one order in all trees, so that a large group gets few of them.
     """
     led = nodes.select("class", F.explode(F.array("first", "last")).alias("leader")).where("class != leader").distinct()
-    own = led.join(classes.select("class", "n_shingles", "signature"), "class")
-    leaders = classes.select(F.col("class").alias("leader"), F.col("n_shingles").alias("n_leader"), F.col("signature").alias("s_leader"))
+    own = write_table(led.join(classes.select("class", "n_shingles", "signature"), "class"), "near_dup_led")
+    sketches = classes.select(F.col("class").alias("leader"), F.col("n_shingles").alias("n_leader"), F.col("signature").alias("s_leader"))
+    leaders = write_table(own.groupBy("leader").agg(F.count("*").alias("size")).join(sketches, "leader"), "near_dup_leaders")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -172,7 +173,7 @@ def pairs_with_leaders(nodes: DataFrame, classes: DataFrame) -> DataFrame:
             likely = likely_similar(sizes, tuple(signature_rows(batch.column(c)) for c in ("signature", "s_leader")))
             yield batch.select(["class", "leader"]).filter(pa.array(likely))
 
-    pairs = join_evenly(write_table(own, "near_dup_led"), leaders, "leader").mapInArrow(compare, "class long, leader long")
+    pairs = join_evenly(own, leaders, "leader").mapInArrow(compare, "class long, leader long")
     return pairs.select(F.least("class", "leader").alias("a"), F.greatest("class", "leader").alias("b")).distinct()
 
 

@@ -1,7 +1,9 @@
 import random
 
+import numpy as np
 import pytest
 
+from cohortlab.llm import near_dup
 from cohortlab.llm.near_dup import keep_one_of_each_group, near_duplicate_groups
 
 
@@ -73,3 +75,32 @@ def test_rows_without_or_with_shared_ids(spark):
     want = [(3, 3, 3, True), (3, 3, 3, True), (3, 1, 3, True), (None, 3, 3, False), (None, 0, None, True), (5, 3, 3, False)]
     assert sorted(got, key=repr) == sorted(want, key=repr)
     assert near_duplicate_groups(docs.where("doc_id > 9")).count() == 0
+
+
+@pytest.mark.parametrize("depth", [16, 1])
+def test_pairs_in_a_large_family_meet(spark, monkeypatch, depth):
+    """Sets made up to share 70 % with each other, and with one partner 77 %; a depth of 1 compares large nodes in blocks."""
+    monkeypatch.setattr(near_dup, "SMALL_NODE", 64)
+    monkeypatch.setattr(near_dup, "BLOCK", 100)
+    monkeypatch.setattr(near_dup, "DEPTH", depth)
+    draw = np.random.default_rng(5)
+    new = lambda n: draw.integers(0, 2**63, n, dtype=np.uint64)
+    base, rows = new(2000), []
+    for pair in range(200):
+        shared = np.where(draw.random(2000) < 0.055, new(2000), base)
+        for member in range(2):
+            lowest = near_dup.minwise(np.unique(np.where(draw.random(2000) < 0.04, new(2000), shared)))
+            paths = lowest[np.arange(near_dup.TREES) * (near_dup.POSITIONS // near_dup.TREES)].view(np.int64).tolist()
+            rows.append((2 * pair + member, 2000, bytearray((lowest & np.uint64(0xFF)).astype(np.uint8).tobytes()), paths))
+    schema = "class long, n_shingles long, signature binary, paths array<long>"
+    classes = near_dup.write_table(spark.createDataFrame(rows, schema), "test_classes")
+    nodes = near_dup.shared_nodes(classes).selectExpr("class", "node", "class AS root")
+    found = near_dup.pairs_in_blocks(near_dup.small_blocks(near_dup.write_table(nodes, "test_nodes"), classes), classes)
+    assert found.where("a % 2 = 0 AND b = a + 1").count() >= 190
+
+
+def test_one_of_repeated_rows_and_rows_without_id_stays(spark):
+    text = "one two three four five six seven"
+    docs = spark.createDataFrame([(3, text, 1), (3, text, 1), (None, text, 2), (None, "", 3), (4, None, 4)], "doc_id long, text string, row long")
+    got = sorted((tuple(r) for r in keep_one_of_each_group(docs).collect()), key=repr)
+    assert got == [(3, text, 1), (4, None, 4), (None, "", 3)]
