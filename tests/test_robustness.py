@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlab.plans import evaluation, explore, latent, matrix, profiling
+from cohortlab.sources import store
 
 
 def test_summary_without_students_of_any_predicted_class(spark):
@@ -58,6 +59,26 @@ def test_export_keeps_labels_that_differ_in_case_only(spark, tmp_path):
     assert set(lines) == {"Student Number;ABC 101 (S1);abc 101 (S1);Target", "1;50.0;60.0;Active", "2;71.5;NA;Active"}
 
 
+def test_export_holds_only_the_cells_there_are(spark, tmp_path):
+    names = [f"ABC {k}" for k in range(100, 400)]
+    rows = [(k, names[k], 50.0, "Active") for k in range(300)] + [(7, names[299], 900.0, "Active"), (7, names[0], None, "Active")]
+    cells = spark.createDataFrame(rows, "student_id long, feature string, value double, target string")
+    spark.conf.set(store.OUTPUT_DIR_CONF, f"{tmp_path}/tables")
+    try:
+        matrix.export_threshold_family(cells, f"{tmp_path}/out", thresholds=[0, 2])
+    finally:
+        spark.conf.unset(store.OUTPUT_DIR_CONF)
+    written = spark.read.option("recursiveFileLookup", True).parquet(f"{tmp_path}/tables")
+    assert written.agg(F.sum(F.size("cells"))).first()[0] == len(rows)
+
+    def line(dataset):
+        lines = [line for f in glob.glob(f"{tmp_path}/out/{dataset}/*.csv") for line in open(f).read().splitlines()]
+        return next(x for x in lines if x.startswith("7;"))
+
+    assert line("all_modules") == ";".join(["7", "NA", *["NA"] * 6, "50.0", *["NA"] * 291, "900.0", "Active"])
+    assert line("2_modules") == "7;NA;900.0;Active"
+
+
 @pytest.fixture(scope="module")
 def patterns():
     """A mixture of two classes with four modules each."""
