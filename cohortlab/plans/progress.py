@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlab.functions.columns import mark_band
@@ -56,10 +56,17 @@ def module_progression(marks: DataFrame, least_students: int = LEAST_STUDENTS) -
     entries = best.groupBy("student_id", F.col("course_code").alias("module_b")).agg(
         F.min("term").alias("entry_term"), F.min_by("mark", "term").alias("entry_mark")
     )
-    earlier = best.withColumnRenamed("course_code", "module_a").join(entries, "student_id").where("term < entry_term")
-    pairs = earlier.groupBy("student_id", "module_a", "module_b").agg(
-        F.max("mark").alias("mark"), F.any_value("entry_mark").alias("entry_mark")
+    # A module's best mark so far holds until its next one, so a student's pair of modules
+    # comes from one row each, and no table of all these pairs is ever grouped by student.
+    taken = Window.partitionBy("student_id", "course_code").orderBy("term")
+    so_far = best.where("term IS NOT NULL").select(
+        "student_id",
+        F.col("course_code").alias("module_a"),
+        F.max("mark").over(taken).alias("mark"),
+        "term",
+        F.lead("term").over(taken).alias("next_term"),
     )
+    pairs = so_far.join(entries, "student_id").where("term < entry_term AND (next_term IS NULL OR entry_term <= next_term)")
     return (
         pairs.groupBy("module_a", "module_b", mark_band("mark").alias("band_a"))
         .agg(
