@@ -3,8 +3,8 @@
 Each student has at most one observed state per feature. Counting pairs by a
 self-join would emit every pair of a student's rows; instead each Spark task
 builds one-hot matrices X (students x states) for its students and adds up
-X^T X per class, one tile of states by states at a time. Spark then sums those
-partial counts with an ordinary aggregate.
+X^T X per class, one tile of states by states at a time. The caller adds up the
+counts of the tasks with an ordinary aggregate.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 CHUNK_STUDENTS = 4096
 #: States on each side of a tile of counts.
 TILE = 1024
-ROWS_PER_TASK = 4_000_000
+ROWS_PER_TASK = 1_000_000
 
 PAIR_SCHEMA = "c int, i int, j int, n long"
 
@@ -78,7 +78,8 @@ def pair_counts(
 ) -> DataFrame:
     """Students per class with state i on one feature and state j on another.
 
-    Returns (class, state_i, state_j, n) with i < j in ``state_ids`` order and n > 0.
+    Returns (class, feature_i, state_i, feature_j, state_j, n) with i < j in ``state_ids``
+    order and n > 0, from each task for its own students; the rows of a pair add up.
     ``states``: (student_id, feature, state, class). ``classes`` indexes the classes.
     The number of tasks grows with the rows. A task holds its own rows and one
     tile of counts at a time, however many states and classes there are.
@@ -86,17 +87,16 @@ def pair_counts(
     spark = states.sparkSession
     class_ids = spark.createDataFrame([(c, i) for i, c in enumerate(classes)], "class string, class_id int")
     indexed = (
-        states.join(state_ids, ["feature", "state"])
-        .join(class_ids, "class")
+        states.join(F.broadcast(state_ids), ["feature", "state"])
+        .join(F.broadcast(class_ids), "class")
         .select(F.col("student_id").alias("sid"), "state_id", "class_id")
     )
     tasks = max(1, -(-n_state_rows // rows_per_task))
     grouped = indexed.repartition(tasks, "sid")
     counts = grouped.mapInPandas(_count_pairs, PAIR_SCHEMA)
-    summed = counts.groupBy("c", "i", "j").agg(F.sum("n").alias("n"))
     si = state_ids.select(F.col("state_id").alias("i"), F.col("feature").alias("feature_i"), F.col("state").alias("state_i"))
     sj = state_ids.select(F.col("state_id").alias("j"), F.col("feature").alias("feature_j"), F.col("state").alias("state_j"))
-    named = summed.join(class_ids.withColumnRenamed("class_id", "c"), "c")
-    return named.join(si, "i").join(sj, "j").select(
+    named = counts.join(F.broadcast(class_ids.withColumnRenamed("class_id", "c")), "c")
+    return named.join(F.broadcast(si), "i").join(F.broadcast(sj), "j").select(
         "class", "feature_i", "state_i", "feature_j", "state_j", "n"
     )

@@ -20,6 +20,10 @@ from cohortlab.sources import store
 
 TARGET_NODE = "Target"
 ONE_CLASS = ""
+#: Contingency tables, one for each feature pair and class, that a task adds up at a time.
+TABLES_PER_TASK = 20_000
+#: Up to so many partitions Spark writes a shuffle without sorting its rows in memory.
+MOST_TASKS = 200
 
 
 class PairTables:
@@ -74,58 +78,49 @@ class PairTables:
             F.col("feature").alias("a"), F.explode(F.sequence(F.col("r") + 1, F.lit(n))).alias("r2")
         )
         right = ranked.select(F.col("feature").alias("b"), F.col("r").alias("r2"))
-        return left.join(right, "r2").select("a", "b")
+        return left.join(F.broadcast(right), "r2").select("a", "b")
 
     def _build_cells(self) -> DataFrame:
+        """All cells from one shuffle by feature pair.
+
+        A pair's cells start from its marginals, as if no student had a state on both
+        features. Every count of two observed states then moves students there from the
+        cells with ``*``. Marginals are few rows per feature, so they are broadcast.
+        """
         states = self.states
-        state_ids = index_states(states)
-        counts = pair_counts(states, state_ids, self.classes, states.count())
-        oo = counts.select(
+        counts = pair_counts(states, index_states(states), self.classes, states.count())
+        observed = counts.select(
             "class", F.col("feature_i").alias("a"), F.col("feature_j").alias("b"),
             F.col("state_i").alias("x"), F.col("state_j").alias("y"), "n",
         )
         marg = self.marginals()
-        pairs = self.pairs()
-        grid_cls = pairs.select("a", "b", F.explode(F.array(*[F.lit(c) for c in self.classes])).alias("class"))
         ma = marg.select("class", F.col("feature").alias("a"), F.col("state").alias("x"), F.col("n").alias("nx"))
         mb = marg.select("class", F.col("feature").alias("b"), F.col("state").alias("y"), F.col("n").alias("ny"))
-        obs_a = ma.where(F.col("x") != NOT_TAKEN)
-        obs_b = mb.where(F.col("y") != NOT_TAKEN)
-        star_a = ma.where(F.col("x") == NOT_TAKEN).select("class", "a", F.col("nx").alias("na_star"))
-        star_b = mb.where(F.col("y") == NOT_TAKEN).select("class", "b", F.col("ny").alias("nb_star"))
-        sum_over_y = oo.groupBy("class", "a", "b", "x").agg(F.sum("n").alias("s"))
-        sum_over_x = oo.groupBy("class", "a", "b", "y").agg(F.sum("n").alias("s"))
-        both = oo.groupBy("class", "a", "b").agg(F.sum("n").alias("s"))
-        # observed x observed
-        part_oo = oo.join(obs_a, ["class", "a", "x"]).join(obs_b, ["class", "b", "y"])
-        # observed x on a, * on b
-        part_os = (
-            grid_cls.join(obs_a, ["class", "a"])
-            .join(sum_over_y, ["class", "a", "b", "x"], "left")
-            .join(star_b, ["class", "b"])
-            .select("class", "a", "b", "x", F.lit(NOT_TAKEN).alias("y"),
-                    (F.col("nx") - F.coalesce(F.col("s"), F.lit(0))).alias("n"), "nx", F.col("nb_star").alias("ny"))
-        )
-        part_so = (
-            grid_cls.join(obs_b, ["class", "b"])
-            .join(sum_over_x, ["class", "a", "b", "y"], "left")
-            .join(star_a, ["class", "a"])
-            .select("class", "a", "b", F.lit(NOT_TAKEN).alias("x"), "y",
-                    (F.col("ny") - F.coalesce(F.col("s"), F.lit(0))).alias("n"), F.col("na_star").alias("nx"), "ny")
-        )
-        part_ss = (
-            grid_cls.join(star_a, ["class", "a"])
-            .join(star_b, ["class", "b"])
-            .join(both, ["class", "a", "b"], "left")
-            .join(F.broadcast(self.sizes), "class")
-            .select("class", "a", "b", F.lit(NOT_TAKEN).alias("x"), F.lit(NOT_TAKEN).alias("y"),
-                    (F.col("na_star") + F.col("nb_star") - F.col("size") + F.coalesce(F.col("s"), F.lit(0))).alias("n"),
-                    F.col("na_star").alias("nx"), F.col("nb_star").alias("ny"))
+        star = F.lit(NOT_TAKEN)
+        # With no student on both features, n(*, *) = n(a = *) + n(b = *) - size; each side brings its part.
+        from_a = ma.join(F.broadcast(self.sizes), "class").select(
+            "class", "a", "x", star.alias("y"), (F.col("nx") - F.when(F.col("x") == star, F.col("size")).otherwise(0)).alias("n")
         )
-        cols = ["class", "a", "b", "x", "y", "n", "nx", "ny"]
-        return (
-            part_oo.select(*cols).unionByName(part_os.select(*cols)).unionByName(part_so.select(*cols)).unionByName(part_ss.select(*cols))
+        from_b = mb.select("class", "b", star.alias("x"), "y", F.col("ny").alias("n"))
+        pairs = self.pairs().select("a", "b", F.explode(F.array(*[F.lit(c) for c in self.classes])).alias("class"))
+        cols = ["class", "a", "b", "x", "y", "n"]
+        parts = (
+            observed.select(*cols)
+            .unionByName(pairs.join(F.broadcast(from_a), ["class", "a"]).select(*cols))
+            .unionByName(pairs.join(F.broadcast(from_b), ["class", "b"]).select(*cols))
         )
+        tables = self.features.count() ** 2 * len(self.classes) // 2
+        dealt = parts.repartition(min(MOST_TASKS, 1 + tables // TABLES_PER_TASK), "a", "b")
+
+        def cell(x: F.Column, y: F.Column, n: F.Column) -> F.Column:
+            return F.struct(x.alias("x"), y.alias("y"), n.alias("n"))
+
+        x, y, n = F.col("x"), F.col("y"), F.col("n")
+        moved = F.array(cell(x, y, n), cell(x, star, -n), cell(star, y, -n), cell(star, star, n))
+        both = (x != star) & (y != star)
+        changes = dealt.select("class", "a", "b", F.explode(F.when(both, moved).otherwise(F.array(cell(x, y, n)))).alias("cell"))
+        cells = changes.select("class", "a", "b", "cell.*").groupBy("class", "a", "b", "x", "y").agg(F.sum("n").alias("n"))
+        return cells.join(F.broadcast(ma), ["class", "a", "x"]).join(F.broadcast(mb), ["class", "b", "y"]).select(*cols, "nx", "ny")
 
     def information(self) -> DataFrame:
         """(a, b, mi, n_both): (conditional) mutual information in bits per pair."""
@@ -188,7 +183,9 @@ def _edge_counts(tables: PairTables, edges: DataFrame) -> DataFrame:
                        F.col("x").alias("parent_state"), F.col("y").alias("state"), "n")
     rev = cells.select("class", F.col("b").alias("parent"), F.col("a").alias("child"),
                        F.col("y").alias("parent_state"), F.col("x").alias("state"), "n")
-    both = fwd.unionByName(rev).join(edges.select("parent", "child"), ["parent", "child"], "left_semi")
+    both = fwd.unionByName(rev).join(
+        F.broadcast(edges.select("parent", "child")), ["parent", "child"], "left_semi"
+    )
     occ = _occurring_states(tables)
     grid = (
         edges.select("parent", "child")

@@ -250,3 +250,21 @@ def test_tan_tables_and_scores_against_brute_force(made_up):
         z = sum(score.values())
         for c in CLASSES:
             assert got[(s, c)] == pytest.approx(score[c] / z, rel=1e-9)
+
+
+def test_pair_tables_are_built_without_sorting(spark):
+    rows = [(s, f, "A" if s % 3 else "B", "X" if s % 2 else "Y") for s in range(12) for f in ("f", "g", "h") if s % 5 or f == "g"]
+    states = spark.createDataFrame(rows, "student_id long, feature string, state string, class string")
+    tables = network.PairTables(profiling.StateModel(states, states.select("student_id", "class").distinct()), conditional=True)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        tables.marginals()
+        plan = tables._build_cells()._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    pair_part = plan[: plan.index("MapInPandas")]
+    assert "SortMergeJoin" not in pair_part
+    cells = tables.cells().groupBy("class", "a", "b").sum("n").collect()
+    sizes = {"X": 6, "Y": 6}
+    assert len(cells) == 6 and all(r["sum(n)"] == sizes[r["class"]] for r in cells)
