@@ -125,3 +125,11 @@ def test_exported_sizes_are_those_of_the_files(spark, tmp_path):
         "9_modules": (2, 2, 0),
         "9_modules_(dsc)": (2, 2, 0),
     }
+
+
+def test_exported_sizes_count_lines_with_a_lone_quote(spark, tmp_path):
+    rows = [(1, "ABC 101", 50.0, 'Active 2" intake'), (2, "ABC 102", None, "NA"), (2, "ABC 101", None, "NA")]
+    cells = spark.createDataFrame(rows, "student_id long, feature string, value double, target string")
+    matrix.export_threshold_family(cells, str(tmp_path), thresholds=[0])
+    found = {r.dataset: (r.n_rows, r.n_columns, r.n_values) for r in matrix.exported_sizes(spark, str(tmp_path)).collect()}
+    assert found == {"all_modules": (2, 4, 1), "all_modules_(dsc)": (2, 4, 1)}
