@@ -1,15 +1,20 @@
-"""Co-occurrence counts of observed states for every pair of features.
+"""Co-occurrence counts and mutual information of every pair of features.
 
 Each student has at most one observed state per feature. Counting pairs by a
 self-join would emit every pair of a student's rows; instead each Spark task
 builds one-hot matrices X (students x states) for its students and adds up
 X^T X per class, one tile of states by states at a time. The caller adds up the
 counts of the tasks with an ordinary aggregate.
+
+Mutual information needs each pair's whole table at once but not afterwards. So
+``pair_information`` deals the students' states out by blocks of features, and a
+task turns the tables of two blocks into one number per pair.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -17,6 +22,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlab.sources import store
+
 CHUNK_STUDENTS = 4096
 #: States on each side of a tile of counts.
 TILE = 1024
@@ -24,6 +31,15 @@ ROWS_PER_TASK = 1_000_000
 
 PAIR_SCHEMA = "c int, i int, j int, n long"
 
+#: Counts of two blocks of features that a task holds, and features of a block, at most.
+BLOCK_COUNTS = 4_000_000
+BLOCK_FEATURES = 128
+ROWS_PER_PART = 1_000_000
+#: Up to so many partitions Spark writes a shuffle without sorting its rows in memory.
+MOST_TASKS = 200
+
+INFORMATION_SCHEMA = "a int, b int, mi double, n_both long"
+
 
 def index_states(states: DataFrame) -> DataFrame:
     """Dense ids 0..S-1 for the distinct (feature, state) pairs.
@@ -100,3 +116,115 @@ def pair_counts(
     return named.join(F.broadcast(si), "i").join(F.broadcast(sj), "j").select(
         "class", "feature_i", "state_i", "feature_j", "state_j", "n"
     )
+
+
+def _add_pairs(counts: np.ndarray, classes: int, width: int, left: tuple, right: tuple) -> None:
+    """Add the students' pairs of a left and a right code; a code is state * classes + class."""
+    order = np.argsort(right[0], kind="stable")
+    students, states = right[0][order], right[1][order] // classes
+    first = np.searchsorted(students, left[0], "left")
+    n = np.searchsorted(students, left[0], "right") - first
+    partner = np.arange(n.sum()) + np.repeat(first - np.cumsum(n) + n, n)
+    counts += np.bincount(np.repeat(left[1], n) * width + states[partner], minlength=len(counts))
+
+
+def _information(joint: np.ndarray, left: np.ndarray, right: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(bits of information, students with both) of each left and right feature.
+
+    ``joint``: (feature, state, class, feature, state), the others (feature, state,
+    class). State 0 is the one of students without an observed state.
+    """
+    bits, both = 0.0, 0
+    for c, size in enumerate(sizes):
+        n, nx, ny = joint[:, :, c].copy(), left[:, :, c].copy(), right[:, :, c].copy()
+        both = both + n.sum(axis=(1, 3))
+        nx[:, 0] = size - nx.sum(axis=1)
+        ny[:, 0] = size - ny.sum(axis=1)
+        n[:, :, :, 0] = nx[:, :, None] - n.sum(axis=3)
+        n[:, 0] = ny[None] - n[:, 1:].sum(axis=1)
+        expected = nx[:, :, None, None] * (ny / size)[None, None]
+        bits = bits + (n * np.log2(np.where(n > 0, n, 1) / np.where(n > 0, expected, 1))).sum(axis=(1, 3))
+    return bits / sizes.sum(), both
+
+
+def _block_information(features: int, states: int, sizes: np.ndarray) -> Callable:
+    """Information of the pairs of two blocks, whose parts arrive one after the other."""
+    classes, width = len(sizes), features * states
+    shape = (features, states, classes)
+
+    def finish(i: int, j: int, joint: np.ndarray, left: np.ndarray, right: np.ndarray) -> pd.DataFrame:
+        tables = joint.reshape(*shape, features, states)
+        bits, both = _information(tables, left.reshape(shape), right.reshape(shape), sizes)
+        a, b = np.indices(bits.shape).reshape(2, -1)
+        found = pd.DataFrame({"a": a + i * features, "b": b + j * features, "mi": bits.ravel(), "n_both": both.ravel()})
+        return found[found["a"] < found["b"]]
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        at, sums = None, ()
+        for frame in frames:
+            for row in frame.itertuples():
+                if at != (row.i, row.j):
+                    if at:
+                        yield finish(*at, *sums)
+                    at = row.i, row.j
+                    sums = [np.zeros(n, np.int64) for n in (width * classes * width, width * classes, width * classes)]
+                left = np.asarray(row.students_i), np.asarray(row.codes_i, np.int64)
+                right = np.asarray(row.students_j), np.asarray(row.codes_j, np.int64)
+                if len(left[0]) and len(right[0]):
+                    _add_pairs(sums[0], classes, width, left, right)
+                sums[1] += np.bincount(left[1], minlength=width * classes)
+                sums[2] += np.bincount(right[1], minlength=width * classes)
+        if at:
+            yield finish(*at, *sums)
+
+    return run
+
+
+def pair_information(states: DataFrame, sizes: dict[str, int]) -> DataFrame:
+    """Mutual information of every pair of features within the classes, in bits.
+
+    Returns (a, b, mi, n_both) with a < b; ``n_both`` counts the students with an
+    observed state on both. ``states``: (student_id, feature, state, class); a student
+    without a row for a feature has one more state there. ``sizes``: students per class.
+    Each student's row is sent once per block of features, and a task holds the tables
+    of two blocks, so its memory grows neither with the students nor with the features.
+    """
+    spark = states.sparkSession
+    distinct = states.select("feature", "state").distinct()
+    # One row per observed state of a kept feature: few enough to number in one window.
+    numbered = distinct.withColumn("f", F.dense_rank().over(Window.orderBy("feature")) - 1).withColumn(
+        "s", F.row_number().over(Window.partitionBy("feature").orderBy("state"))
+    )
+    numbered = store.write_table(numbered, "stages/pair_states")
+    n_features, most_states = numbered.agg(F.coalesce(F.max("f") + 1, F.lit(0)), F.coalesce(F.max("s") + 1, F.lit(1))).first()
+    classes = sorted(sizes)
+    features = max(1, min(BLOCK_FEATURES, n_features, int(math.sqrt(BLOCK_COUNTS / max(1, len(classes))) / most_states)))
+    blocks, parts = -(-n_features // features), 1 + states.count() // ROWS_PER_PART
+    class_ids = spark.createDataFrame([(c, i) for i, c in enumerate(classes)], "class string, c int")
+    rows = states.join(F.broadcast(numbered), ["feature", "state"]).join(F.broadcast(class_ids), "class").select(
+        F.pmod(F.xxhash64("student_id"), F.lit(parts)).alias("part"),
+        F.floor(F.col("f") / features).cast("int").alias("block"),
+        "student_id",
+        (((F.col("f") % features) * most_states + F.col("s")) * len(classes) + F.col("c")).cast("int").alias("code"),
+    )
+    # Every part has every block, if only as an empty list.
+    every = spark.range(parts * blocks).select(
+        (F.col("id") % parts).alias("part"), F.floor(F.col("id") / parts).cast("int").alias("block"),
+        F.lit(None).cast(states.schema["student_id"].dataType).alias("student_id"), F.lit(None).cast("int").alias("code"),
+    )
+    packed = rows.unionByName(every).groupBy("part", "block").agg(
+        F.collect_list("student_id").alias("students"), F.collect_list("code").alias("codes")
+    )
+    packed = store.write_table(packed, "stages/pair_parts")
+    left, right = (packed.select("part", *(F.col(c).alias(n) for c, n in zip(packed.columns[1:], names))) for names in (
+        ("i", "students_i", "codes_i"), ("j", "students_j", "codes_j")
+    ))
+    dealt = left.join(right, "part").where("i <= j").repartition(max(1, min(MOST_TASKS, blocks * (blocks + 1) // 2)), "i", "j")
+    found = dealt.sortWithinPartitions("i", "j").mapInPandas(
+        _block_information(features, most_states, np.array([sizes[c] for c in classes])), INFORMATION_SCHEMA
+    )
+    names = numbered.select("feature", "f").distinct()
+    a, b = (names.select(F.col("f").alias(x), F.col("feature").alias(f"feature_{x}")) for x in "ab")
+    return found.join(F.broadcast(a), "a").join(F.broadcast(b), "b").select(
+        F.col("feature_a").alias("a"), F.col("feature_b").alias("b"), "mi", "n_both"
+    )

@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlab.functions.stats import xlog2
-from cohortlab.operators.pairs import index_states, pair_counts
+from cohortlab.operators.pairs import MOST_TASKS, index_states, pair_counts, pair_information
 from cohortlab.operators.trees import maximum_spanning_forest, orient_tree
 from cohortlab.plans.profiling import NOT_TAKEN, StateModel
 from cohortlab.sources import store
@@ -22,8 +21,6 @@ TARGET_NODE = "Target"
 ONE_CLASS = ""
 #: Contingency tables, one for each feature pair and class, that a task adds up at a time.
 TABLES_PER_TASK = 20_000
-#: Up to so many partitions Spark writes a shuffle without sorting its rows in memory.
-MOST_TASKS = 200
 
 
 class PairTables:
@@ -124,14 +121,7 @@ class PairTables:
 
     def information(self) -> DataFrame:
         """(a, b, mi, n_both): (conditional) mutual information in bits per pair."""
-        cells = self.cells().join(F.broadcast(self.sizes), "class")
-        n_total = self.sizes.agg(F.sum("size")).scalar()
-        p = F.col("n") / n_total
-        term = xlog2(p, (F.col("nx") / F.col("size")) * (F.col("ny") / F.col("size")) * F.col("size") / n_total)
-        observed_both = (F.col("x") != NOT_TAKEN) & (F.col("y") != NOT_TAKEN)
-        return cells.groupBy("a", "b").agg(
-            F.sum(term).alias("mi"), F.sum(F.when(observed_both, F.col("n")).otherwise(0)).cast("bigint").alias("n_both")
-        )
+        return pair_information(self.states, {r["class"]: r["size"] for r in self.sizes.collect()})
 
 
 def feature_pair_information(model: StateModel) -> DataFrame:
@@ -178,14 +168,27 @@ def _occurring_states(tables: PairTables) -> DataFrame:
 
 def _edge_counts(tables: PairTables, edges: DataFrame) -> DataFrame:
     """Counts n(class, parent=g, child=x) for every state pair of every edge, zeros included."""
-    cells = tables.cells()
-    fwd = cells.select("class", F.col("a").alias("parent"), F.col("b").alias("child"),
-                       F.col("x").alias("parent_state"), F.col("y").alias("state"), "n")
-    rev = cells.select("class", F.col("b").alias("parent"), F.col("a").alias("child"),
-                       F.col("y").alias("parent_state"), F.col("x").alias("state"), "n")
-    both = fwd.unionByName(rev).join(
-        F.broadcast(edges.select("parent", "child")), ["parent", "child"], "left_semi"
+    # A feature has one parent, so each state of a student meets at most one other.
+    star = F.lit(NOT_TAKEN)
+    rows = tables.states.select("student_id", "class", F.col("feature").alias("child"), "state")
+    others = tables.states.select("student_id", F.col("feature").alias("parent"), F.col("state").alias("parent_state"))
+    key = ["class", "parent", "child", "parent_state"]
+    seen = (
+        rows.join(F.broadcast(edges.select("parent", "child")), "child")
+        .join(others, ["student_id", "parent"], "left")
+        .withColumn("parent_state", F.coalesce("parent_state", star))
+        .groupBy(*key, "state").agg(F.count(F.lit(1)).alias("n"))
+    )
+    of_parent = tables.marginals().select(
+        "class", F.col("feature").alias("parent"), F.col("state").alias("parent_state"), F.col("n").alias("all")
+    )
+    # Whoever has the parent's state but none seen on the child has not taken it.
+    rest = (
+        edges.select("parent", "child").join(of_parent, "parent")
+        .join(seen.groupBy(*key).agg(F.sum("n").alias("taken")), key, "left")
+        .select(*key, star.alias("state"), (F.col("all") - F.coalesce("taken", F.lit(0))).alias("n"))
     )
+    both = seen.unionByName(rest)
     occ = _occurring_states(tables)
     grid = (
         edges.select("parent", "child")
