@@ -2,10 +2,10 @@
 
 For every group of modules and every number of classes, a mixture is fitted by EM
 from many starts, and the Bayesian information criterion picks the number. Starts are
-independent fits, so all starts of all groups run side by side. Half of them are
-random, and the others split a class of the best fit with one class less. One of those
-splits it into equal halves, which fits as well as before, so the likelihood never
-falls as classes are added.
+independent fits, so all groups run side by side: a small group in one task with all of
+its starts, a large one in several tasks. Half of the starts are random, and the others
+split a class of the best fit with one class less. One of those splits it into equal
+halves, which fits as well as before, so the likelihood never falls as classes are added.
 """
 
 from __future__ import annotations
@@ -27,72 +27,95 @@ MAX_STEPS = 2000
 #: EM stops when a step gains less than this part of the log-likelihood.
 TOLERANCE = 1e-9
 
-FIT_SCHEMA = "factor string, start int, log_likelihood double, shares array<double>, chances array<double>"
+#: Patterns times starts that are fitted at once; a group with more patterns has each start fitted alone.
+PATTERNS_AT_ONCE = 4096
+#: Tasks for the fits of all groups, at most. The rows are small and only the fits take time.
+MOST_TASKS = 200
+
+FIT_SCHEMA = "factor string, start int, log_likelihood double, model array<double>"
 
 
 class Mixture:
     """Mixtures over the distinct state patterns of one group, weighted by their students.
 
-    Within a class the features are independent. A model is (shares, chances): the
-    share of each class, and each class's chance of every state of every feature.
+    Within a class the features are independent. A model has one row per class: the
+    share of the class, then its chance of every state of every feature. Several starts
+    are fitted at once, so models (start, class, chance) and class probabilities (start,
+    class, pattern) have the start as first axis.
     """
 
     def __init__(self, patterns: Iterable[str], students: Iterable[int]):
         states = np.array([pattern.split(SEP) for pattern in patterns], object)
-        self.shown = np.hstack([column[:, None] == np.unique(column)[None] for column in states.T]).astype(np.float64)
+        shown = [column[:, None] == np.unique(column)[None] for column in states.T]
+        # Every pattern shows its class, so the first column stands for the share.
+        self.shown = np.hstack([np.ones((len(states), 1)), *shown])
         self.students = np.asarray(students, np.float64)
 
-    def expect(self, shares: np.ndarray, chances: np.ndarray) -> tuple[np.ndarray, float]:
+    def expect(self, models: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Class probabilities of every pattern, and the log-likelihood of all students."""
         # States that a class never shows get a chance too small to matter instead of 0.
-        logs = self.shown @ np.log(np.maximum(chances, 1e-200)).T + np.log(np.maximum(shares, 1e-200))
-        top = logs.max(axis=1, keepdims=True)
-        weights = np.exp(logs - top)
-        total = weights.sum(axis=1, keepdims=True)
-        return weights / total, float(self.students @ (top + np.log(total))[:, 0])
-
-    def maximise(self, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        weights = classes * self.students[:, None]
-        size = weights.sum(axis=0)
-        return size / size.sum(), (weights.T @ self.shown) / np.maximum(size, 1e-200)[:, None]
-
-    def fit(self, classes: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        """Log-likelihood, shares and chances that EM reaches from some class probabilities."""
-        before = -np.inf
+        logs = np.log(np.maximum(models, 1e-200))
+        weights = (logs.reshape(-1, logs.shape[2]) @ self.shown.T).reshape(*logs.shape[:2], -1)
+        top = weights.max(axis=1)
+        weights -= top[:, None]
+        np.exp(weights, out=weights)
+        total = weights.sum(axis=1)
+        weights /= total[:, None]
+        return weights, (top + np.log(total)) @ self.students
+
+    def maximise(self, classes: np.ndarray) -> np.ndarray:
+        weights = classes * self.students
+        models = (weights.reshape(-1, weights.shape[2]) @ self.shown).reshape(*weights.shape[:2], -1)
+        size = models[:, :, :1].copy()
+        models /= np.maximum(size, 1e-200)
+        models[:, :, :1] = size / self.students.sum()
+        return models
+
+    def fit(self, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Log-likelihoods and models that EM reaches from some class probabilities.
+
+        Each start stops by itself, and the others go on without it.
+        """
+        models = self.maximise(classes)
+        reached, found = np.full(len(models), -np.inf), models.copy()
+        running = np.arange(len(models))
         for _ in range(MAX_STEPS):
-            shares, chances = self.maximise(classes)
-            classes, reached = self.expect(shares, chances)
-            if reached - before <= TOLERANCE * abs(reached):
-                break
-            before = reached
-        return reached, shares, chances
-
-    def start(self, number: int, classes: int, shares: np.ndarray, chances: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+            classes, likelihood = self.expect(models)
+            going = likelihood - reached[running] > TOLERANCE * np.abs(likelihood)
+            reached[running], found[running] = likelihood, models
+            if not going.all():
+                running, classes = running[going], classes[going]
+                if not len(running):
+                    break
+            models = self.maximise(classes)
+        return reached, found
+
+    def start(self, number: int, classes: int, model: np.ndarray, rng: np.random.Generator) -> np.ndarray:
         """Class probabilities to start from, given the best model with one class less."""
+        if classes == 1:
+            return np.ones((1, len(self.students)))
         if number >= STARTS // 2:
-            return rng.dirichlet(np.full(classes, 0.3), len(self.students))
-        before, _ = self.expect(shares, chances)
-        split = before[:, number % (classes - 1)]
+            return rng.dirichlet(np.full(classes, 0.3), len(self.students)).T
+        before = self.expect(model[None])[0][0]
+        split = before[number % (classes - 1)]
         half = rng.random(len(split)) if number else np.full(len(split), 0.5)
-        halves = np.column_stack([split * half, split * (1 - half)])
-        return np.hstack([np.delete(before, number % (classes - 1), axis=1), halves])
+        return np.vstack([np.delete(before, number % (classes - 1), axis=0), split * half, split * (1 - half)])
 
 
 def _fit_starts(classes: int):
     def fit(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            found = []
             for row in frame.itertuples():
                 mixture = Mixture(row.patterns, row.students)
-                rng = np.random.default_rng([zlib.crc32(row.factor.encode()), classes, row.start])
-                if classes == 1:
-                    begin = np.ones((len(mixture.students), 1))
-                else:
-                    chances = np.reshape(row.chances, (classes - 1, -1))
-                    begin = mixture.start(row.start, classes, row.shares, chances, rng)
-                reached, shares, chances = mixture.fit(begin)
-                found.append((row.factor, row.start, reached, shares, chances.ravel()))
-            yield pd.DataFrame(found, columns=["factor", "start", "log_likelihood", "shares", "chances"])
+                before = np.reshape(row.model, (max(1, classes - 1), -1))
+                begin = [
+                    mixture.start(start, classes, before, np.random.default_rng([zlib.crc32(row.factor.encode()), classes, start]))
+                    for start in row.starts
+                ]
+                reached, models = mixture.fit(np.stack(begin))
+                yield pd.DataFrame({
+                    "factor": row.factor, "start": row.starts, "log_likelihood": reached, "model": list(models.reshape(len(models), -1)),
+                })
 
     return fit
 
@@ -106,24 +129,28 @@ def class_counts(patterns: DataFrame, groups: DataFrame, numbers: Iterable[int]
     A group has at most as many patterns as its states allow, however many students
     there are, so one row holds them all. The order of rows changes nothing.
     """
-    shown = patterns.select("factor", F.posexplode(F.split("pattern", "\\" + SEP)).alias("place", "state")).distinct()
-    free = shown.groupBy("factor").agg((F.count(F.lit(1)) - F.countDistinct("place")).alias("free"))
     features = groups.groupBy("factor").agg(F.sort_array(F.collect_list("feature")).alias("features"))
     ordered = patterns.groupBy("factor").agg(F.sort_array(F.collect_list(F.struct("pattern", "n"))).alias("rows"))
     problems = write_table(
         ordered.select("factor", F.col("rows.pattern").alias("patterns"), F.col("rows.n").alias("students")),
         "stages/class_count_patterns",
     )
-    nothing = F.array().cast("array<double>")
-    best = problems.select("factor", nothing.alias("shares"), nothing.alias("chances"))
+    each = problems.select("factor", F.explode("patterns").alias("pattern"))
+    shown = each.select("factor", F.posexplode(F.split("pattern", "\\" + SEP)).alias("place", "state")).distinct()
+    free = shown.groupBy("factor").agg((F.count(F.lit(1)) - F.countDistinct("place")).alias("free"))
+    best = problems.select("factor", F.array().cast("array<double>").alias("model"))
+    at_once = F.greatest(F.lit(1), F.floor(F.lit(PATTERNS_AT_ONCE) / F.size("patterns"))).cast("int")
+    n_tasks = min(MOST_TASKS, problems.agg(F.sum(F.ceil(F.lit(STARTS) / at_once))).first()[0] or 1)
     reached = []
     for classes in range(1, max(numbers) + 1):
-        starts = F.explode(F.sequence(F.lit(0), F.lit(STARTS - 1 if classes > 1 else 0))).alias("start")
-        tasks = problems.join(best, "factor").select("*", starts).repartition("factor", "start")
-        fits = write_table(tasks.mapInPandas(_fit_starts(classes), FIT_SCHEMA), "stages/class_count_fits")
+        last = F.lit(STARTS - 1 if classes > 1 else 0)
+        first = F.explode(F.sequence(F.lit(0), last, at_once)).alias("first")
+        tasks = problems.join(best, "factor").select("*", at_once.alias("at_once"), first)
+        tasks = tasks.withColumn("starts", F.sequence("first", F.least(last, F.col("first") + F.col("at_once") - 1)))
+        dealt = tasks.repartition(n_tasks, "factor", "first")
+        fits = write_table(dealt.mapInPandas(_fit_starts(classes), FIT_SCHEMA), "stages/class_count_fits")
         order = F.struct("log_likelihood", -F.col("start"))
-        model = F.max_by(F.struct("log_likelihood", "shares", "chances"), order)
-        best = fits.groupBy("factor").agg(model.alias("model")).select("factor", "model.*")
+        best = fits.groupBy("factor").agg(F.max_by(F.struct("log_likelihood", "model"), order).alias("best")).select("factor", "best.*")
         if classes in numbers:
             reached.append(best.select("factor", F.lit(classes).alias("k"), "log_likelihood"))
         best = best.drop("log_likelihood")

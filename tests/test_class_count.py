@@ -4,9 +4,10 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from cohortlab.plans.class_count import class_counts
+from cohortlab.plans.class_count import STARTS, Mixture, class_counts
 
 STATES = ["*", "0-29", "50-59", "75+"]
 
@@ -83,3 +84,17 @@ def test_likelihood_is_the_best_and_never_falls(found):
 def test_row_order_changes_nothing(found):
     _, rows, again = found
     assert rows == again
+
+
+def test_starts_of_a_group_are_fitted_together(monkeypatch):
+    patterns = made_up_patterns(3)
+    mixture = Mixture(patterns, list(patterns.values()))
+    begin = np.random.default_rng(1).dirichlet(np.ones(4), (STARTS, len(patterns))).transpose(0, 2, 1)
+    alone = [mixture.fit(one[None])[0][0] for one in begin]
+    calls, expect = [], mixture.expect
+    monkeypatch.setattr(mixture, "expect", lambda models: calls.append(len(models)) or expect(models))
+    reached, models = mixture.fit(begin)
+    assert reached == pytest.approx(alone)
+    assert expect(models)[1] == pytest.approx(reached)
+    # As many steps as the slowest start needs, not as all of them need one after the other.
+    assert calls[0] == STARTS and len(calls) < sum(calls) / 2
