@@ -353,20 +353,40 @@ def holdout_split(model: StateModel, folds: int = 5, fold: int = 0) -> tuple[Sta
     return train, test
 
 
+def edge_changes(states: DataFrame, edges: DataFrame, delta: DataFrame) -> DataFrame:
+    """Changes (student_id, class, d) of the students' log scores over all tree edges; they add up.
+
+    ``delta`` has the change ``d`` of every edge, class and pair of states. A state
+    first counts for all children of its module as if none of them was taken. Each
+    child that was taken then corrects its own edge. So there are two rows per state
+    and class, however many children a module has.
+    """
+    untaken = delta.where(F.col("state") == NOT_TAKEN)
+    alone = untaken.groupBy(F.col("parent").alias("feature"), F.col("parent_state").alias("state"), "class").agg(F.sum("d").alias("d"))
+    key = ["parent", "child", "class", "parent_state"]
+    corrections = delta.where(F.col("state") != NOT_TAKEN).join(untaken.select(*key, F.col("d").alias("before")), key, "left").select(
+        *key, "state", (F.col("d") - F.coalesce(F.col("before"), F.lit(0.0))).alias("d")
+    )
+    others = states.select("student_id", F.col("feature").alias("parent"), F.col("state").alias("parent_state"))
+    taken = (
+        states.withColumnRenamed("feature", "child")
+        .join(F.broadcast(edges), "child")
+        .join(others, ["student_id", "parent"], "left")
+        .withColumn("parent_state", F.coalesce("parent_state", F.lit(NOT_TAKEN)))
+        .join(F.broadcast(corrections), ["parent", "child", "parent_state", "state"])
+    )
+    cols = ["student_id", "class", "d"]
+    return states.join(F.broadcast(alone), ["feature", "state"]).select(*cols).unionByName(taken.select(*cols))
+
+
 def predict_tan(model: StateModel, structure: DataFrame, cpt: DataFrame) -> DataFrame:
     """Tree-augmented naive Bayes class probabilities for every student.
 
-    Each student's states on the two ends of every tree edge come from joining
-    their rows to the edges (no pairs of a student's rows beyond tree edges).
+    A student's log score is the baseline of the class with no module taken, plus the
+    changes that their states bring to the tree edges and to the root.
     """
     edges = structure.where(F.col("parent") != TARGET_NODE).select("parent", "child")
     st = model.states.select("student_id", "feature", "state")
-    as_child = st.join(edges, st["feature"] == edges["child"]).select("student_id", "parent", "child", F.col("state").alias("x"))
-    as_parent = st.join(edges, st["feature"] == edges["parent"]).select("student_id", "parent", "child", F.col("state").alias("g"))
-    both = as_child.join(as_parent, ["student_id", "parent", "child"], "full").select(
-        "student_id", "parent", "child",
-        F.coalesce(F.col("g"), F.lit(NOT_TAKEN)).alias("parent_state"), F.coalesce(F.col("x"), F.lit(NOT_TAKEN)).alias("state"),
-    )
     edge_cpt = cpt.where(F.col("parent").isNotNull() & (F.col("node") != TARGET_NODE)).select(
         F.col("node").alias("child"), "parent", "class", "parent_state", "state", F.log("p").alias("lp")
     )
@@ -392,9 +412,7 @@ def predict_tan(model: StateModel, structure: DataFrame, cpt: DataFrame) -> Data
         .join(root_star.groupBy("class").agg(F.sum("lp_star").alias("s2")), "class", "left")
         .select("class", (F.col("lp") + F.coalesce(F.col("s1"), F.lit(0.0)) + F.coalesce(F.col("s2"), F.lit(0.0))).alias("base"))
     )
-    d_edges = both.join(F.broadcast(delta), ["parent", "child", "parent_state", "state"]).groupBy("student_id", "class").agg(
-        F.sum("d").alias("d1")
-    )
+    d_edges = edge_changes(st, edges, delta).groupBy("student_id", "class").agg(F.sum("d").alias("d1"))
     d_root = st.join(F.broadcast(root_delta), ["feature", "state"]).groupBy("student_id", "class").agg(F.sum("d").alias("d2"))
     grid = _student_classes(model, model.class_list()).join(F.broadcast(base), "class")
     scores = (

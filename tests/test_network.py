@@ -282,3 +282,20 @@ def test_information_over_several_blocks_and_parts(made_up, monkeypatch):
         within = {c: [(full[s][a], full[s][b]) for s in full if classes[s] == c] for c in CLASSES}
         assert mi == pytest.approx(sum(_mi(of) * len(of) for of in within.values()) / len(full), abs=1e-12)
         assert n_both == sum("*" not in pair for of in within.values() for pair in of)
+
+
+def test_a_module_with_many_children_adds_no_rows_for_each_of_them(spark):
+    children = [f"c{k}" for k in range(30)]
+    taken = {s: {"hub": "A", **{c: "B" for c in children[s : s + 2]}} for s in range(5)} | {5: {"c1": "B"}}
+    rows = [(s, f, x) for s, of in taken.items() for f, x in of.items()]
+    weight = {("*", "*"): 0.0, ("*", "B"): 0.5, ("A", "*"): 1.0, ("A", "B"): 3.0}
+    delta = [("hub", c, "X", g, x, d * (k + 1)) for k, c in enumerate(children) for (g, x), d in weight.items()]
+    found = network.edge_changes(
+        spark.createDataFrame(rows, "student_id long, feature string, state string"),
+        spark.createDataFrame([("hub", c) for c in children], "parent string, child string"),
+        spark.createDataFrame(delta, "parent string, child string, class string, parent_state string, state string, d double"),
+    ).collect()
+    assert len(found) <= 2 * len(rows)
+    for s, of in taken.items():
+        want = sum(weight[of.get("hub", "*"), of.get(c, "*")] * (k + 1) for k, c in enumerate(children))
+        assert sum(r.d for r in found if r.student_id == s) == pytest.approx(want)
