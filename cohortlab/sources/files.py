@@ -40,7 +40,8 @@ def read_lines(spark: SparkSession, root: str, folder: str) -> DataFrame:
     blocks = lines.groupBy("file_name", "block").agg(F.min("at").alias("first_at"), F.count("*").alias("n"))
     earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
-    return lines.join(blocks, ["file_name", "block"]).select(
+    # One row per block, and below one per file, so the lines themselves need no shuffle.
+    return lines.join(F.broadcast(blocks), ["file_name", "block"]).select(
         "file_name", (F.col("before") + F.col("at") - F.col("first_at") + 1).alias("line_no"), "line", "captured_at"
     )
 
@@ -78,7 +79,7 @@ def read_delimited(
     lines = read_lines(spark, root, folder).withColumn("fields", split_fields("line", separator))
     names = F.transform("fields", lambda name: F.lower(F.trim(F.replace(name, F.lit("\ufeff"), F.lit("")))))
     headers = lines.where("line_no = 1").select("file_name", names.alias("names"))
-    rows = lines.where((F.col("line_no") > 1) & (F.trim("line") != "")).join(headers, "file_name")
+    rows = lines.where((F.col("line_no") > 1) & (F.trim("line") != "")).join(F.broadcast(headers), "file_name")
 
     places = {name: F.array_position("names", header.lower()).cast("int") for header, name in columns.items()}
     lacking = F.lit(False)

@@ -61,3 +61,16 @@ def test_unreadable_lines_are_set_aside(spark, tmp_path):
         ("a.csv", 4): "not as many fields as the header",
         ("b.csv", 2): "a column is missing from the header",
     }
+
+
+def test_reading_files_joins_no_lines_by_shuffle(spark, tmp_path):
+    write(tmp_path, "marks/a.csv", "Student Number;Course Code;Mark\n1;A;5\n")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows, _ = read_delimited(spark, str(tmp_path), "marks", COLUMNS)
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
+        assert [r.student for r in rows.collect()] == ["1"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
