module_progression: deal out best marks by student once

Symptom: module_progression shuffled about six times the size of its input and read the mark rows twice.
Evidence: on the 0.08 GB mark table the plan had 7 exchanges; 9,023,668 rows were read and 486 MB shuffled. The best marks were computed once for entries and once for earlier results, each with its own shuffles by module and by student.
Fix: best marks are dealt out by student once, and both sides of the pairing read that shuffle. The entry mark is the first row of a student's module, so it needs no grouping of its own. Marks without a term, which never formed a pair, are left out at the start.
Effect: at 1 GB of input CPU 817 -> 655 s, shuffle 4.38 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.24 GB, longest task 16 -> 24 s, peak JVM execution memory of a task 772 -> 671 MB; at 6 GB of input CPU 3795 -> 3122 s, shuffle 28.27 -> 12.46 GB, spill 0.00 -> 0.00 GB, read 2.92 -> 1.46 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 839 -> 403 MB; with hot keys, at 1 GB of input CPU 727 -> 670 s, shuffle 3.25 -> 1.36 GB, spill 0.09 -> 0.00 GB, read 0.46 -> 0.23 GB, longest task 29 -> 28 s, peak JVM execution memory of a task 1040 -> 1107 MB.

@@ -51,27 +51,25 @@ def module_progression(marks: DataFrame, least_students: int = LEAST_STUDENTS) -
     Only marks from 0 to 100 count, and repeated rows change nothing. A student's
     modules are paired within the student, so no module's students are ever paired.
     """
-    valid = marks.where(F.col("student_id").isNotNull() & F.col("final_mark").between(0, 100))
-    best = valid.groupBy("student_id", "course_code", "term").agg(F.max("final_mark").alias("mark"))
-    entries = best.groupBy("student_id", F.col("course_code").alias("module_b")).agg(
-        F.min("term").alias("entry_term"), F.min_by("mark", "term").alias("entry_mark")
+    valid = marks.where("student_id IS NOT NULL AND term IS NOT NULL AND final_mark BETWEEN 0 AND 100")
+    # Dealt out by student once, the best marks need no other shuffle until pairs are counted.
+    # Repeated rows collapse before that, so a student with very many of them stays small.
+    best = valid.groupBy("student_id", "course_code", "term").agg(F.max("final_mark").alias("mark")).repartition("student_id")
+    taken = Window.partitionBy("student_id", "course_code").orderBy("term")
+    entries = best.withColumn("nth", F.row_number().over(taken)).where("nth = 1").select(
+        "student_id", F.col("course_code").alias("module_b"), F.col("term").alias("entry_term"), F.col("mark").alias("entry_mark")
     )
     # A module's best mark so far holds until its next one, so a student's pair of modules
     # comes from one row each, and no table of all these pairs is ever grouped by student.
-    taken = Window.partitionBy("student_id", "course_code").orderBy("term")
-    so_far = best.where("term IS NOT NULL").select(
-        "student_id",
-        F.col("course_code").alias("module_a"),
-        F.max("mark").over(taken).alias("mark"),
-        "term",
-        F.lead("term").over(taken).alias("next_term"),
+    so_far = best.withColumns({"mark": F.max("mark").over(taken), "next_term": F.lead("term").over(taken)}).withColumnRenamed(
+        "course_code", "module_a"
     )
     pairs = so_far.join(entries, "student_id").where("term < entry_term AND (next_term IS NULL OR entry_term <= next_term)")
     return (
         pairs.groupBy("module_a", "module_b", mark_band("mark").alias("band_a"))
         .agg(
             F.count(F.lit(1)).alias("n_students"),
-            F.avg((F.col("entry_mark") > PASS_ABOVE).cast("int")).alias("pass_rate"),
+            (F.count_if(F.col("entry_mark") > PASS_ABOVE) / F.count(F.lit(1))).alias("pass_rate"),
         )
         .where(F.col("n_students") >= least_students)
     )

@@ -51,6 +51,26 @@ def test_module_progression_against_plain_rules(spark):
     assert want and got == want
 
 
+def test_module_progression_leaves_out_marks_without_a_term(spark):
+    rows = [(s, t, m, mark) for s in range(3) for t, m, mark in [(2011, "A", 80.0), (None, "A", 20.0), (2012, "B", 50.0), (None, "B", 10.0), (None, "C", 60.0)]]
+    marks = spark.createDataFrame(rows, "student_id long, term int, course_code string, final_mark double")
+    assert [tuple(r) for r in progress.module_progression(marks, 3).collect()] == [("A", "B", "75+", 3, 1.0)]
+
+
+def test_module_progression_reads_and_deals_out_marks_once(spark):
+    """One shuffle finds the best marks, one deals them out by student, and one counts the pairs."""
+    marks = spark.createDataFrame([(1, 2011, "A", 50.0), (1, 2012, "B", 50.0)], "student_id long, term int, course_code string, final_mark double")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = progress.module_progression(marks, 1)
+        assert len(found.collect()) == 1
+        plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        assert plan.count("Exchange hashpartitioning") - plan.count("ReusedExchange") == 3
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_pair_counts_over_several_tiles(spark):
     draw = random.Random(8)
     n_states = 2 * pairs.TILE + 50
