study_from_extract_files: split mark lines once for rows and rejects

Symptom: study_from_extract_files read and split every line of the mark files a second time to write the report of rejected lines.
Evidence: on 0.11 GB the write of the report read 9,304,320 rows and took 32 task seconds; the write of the mark rows took 64, partly because the test for rejected lines split each line again in a filter.
Fix: the lines are judged once, written with the reason where they are rejected, and both the mark rows and the report are read from that table. It holds the text of rejected lines only, as before.
Effect: at 1 GB of input CPU 1858 -> 1610 s, shuffle 2.77 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 10.82 -> 8.42 GB, longest task 31 -> 29 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 8779 -> 6856 s, shuffle 17.20 -> 17.21 GB, spill 0.00 -> 0.00 GB, read 65.12 -> 50.70 GB, longest task 57 -> 56 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1730 -> 1411 s, shuffle 2.40 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 10.36 -> 8.04 GB, longest task 31 -> 26 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -99,16 +99,17 @@ class FileExtracts(Extracts):
 
     @cached_property
     def _files(self) -> dict[str, DataFrame]:
-        rows, unreadable = files.read_delimited(self.spark, self.data_dir, "marks", MARK_FILE_COLUMNS)
-        typed = rows.withColumns(
-            {"student_id": whole_number_or_null("student_id"), "term": whole_number_or_null("term").try_cast("int")}
-        )
-        # Only rejected rows are reported with their line.
-        typed = typed.withColumn("line", F.when(F.col("student_id").isNull(), F.col("line")))
+        def typed(rows: DataFrame) -> DataFrame:
+            numbers = {"student_id": whole_number_or_null("student_id"), "term": whole_number_or_null("term").try_cast("int")}
+            # Only rejected rows are reported with their line.
+            rejected = F.col("student_id").isNull() | F.col("reason").isNotNull()
+            return self.stage(rows.withColumns(numbers).withColumn("line", F.when(rejected, F.col("line"))), "mark_file_rows")
+
+        rows, unreadable = files.read_delimited(self.spark, self.data_dir, "marks", MARK_FILE_COLUMNS, stage=typed)
         return {
             tables.PLAN_LINES: files.read_lines(self.spark, self.data_dir, "plans"),
             tables.ENROLMENT_LINES: files.read_lines(self.spark, self.data_dir, "students"),
-            tables.MARK_ROWS: self.stage(typed, "mark_file_rows"),
+            tables.MARK_ROWS: rows,
             "unreadable": unreadable,
         }
 

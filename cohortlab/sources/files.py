@@ -8,6 +8,8 @@ block of the file it was read from, and a number that rises within a block.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -66,7 +68,12 @@ def split_fields(line: str, separator: str = ";") -> Column:
 
 
 def read_delimited(
-    spark: SparkSession, root: str, folder: str, columns: dict[str, str], separator: str = ";"
+    spark: SparkSession,
+    root: str,
+    folder: str,
+    columns: dict[str, str],
+    separator: str = ";",
+    stage: Callable[[DataFrame], DataFrame] = lambda judged: judged,
 ) -> tuple[DataFrame, DataFrame]:
     """(rows, lines that cannot be read) of all delimited files below ``<root>/<folder>``.
 
@@ -75,6 +82,9 @@ def read_delimited(
     the names do not count. Values stay text, and blank ones and ``NA`` are null. A
     line is set aside, as (file_name, line_no, line, reason), if its quotes or its
     number of fields are wrong or its file lacks one of the columns.
+
+    ``stage`` gets all lines in one table, with a ``reason`` where they are set aside. If it
+    writes them and returns the written table, both results come from one pass over the files.
     """
     lines = read_lines(spark, root, folder).withColumn("fields", split_fields("line", separator))
     names = F.transform("fields", lambda name: F.lower(F.trim(F.replace(name, F.lit("\ufeff"), F.lit("")))))
@@ -90,13 +100,20 @@ def read_delimited(
         .when(F.col("fields").isNull(), "quotes do not match up")
         .when(F.size("fields") != F.size("names"), "not as many fields as the header")
     )
-    judged = rows.withColumn("reason", reason)
 
     def value(place: Column) -> Column:
         text = F.get("fields", place - 1)
         return F.when(~F.trim(text).isin(*MISSING), text)
 
-    good = judged.where("reason IS NULL").select(
-        "file_name", "line_no", *(value(place).alias(name) for name, place in places.items()), "line", "captured_at"
+    judged = stage(
+        rows.select(
+            "file_name",
+            "line_no",
+            *(value(place).alias(name) for name, place in places.items()),
+            "line",
+            "captured_at",
+            reason.alias("reason"),
+        )
     )
+    good = judged.where("reason IS NULL").drop("reason")
     return good, judged.where("reason IS NOT NULL").select("file_name", "line_no", "line", "reason")

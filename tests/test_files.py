@@ -2,6 +2,7 @@
 
 import pytest
 
+from cohortlab.plans.context import MARK_FILE_COLUMNS, FileExtracts
 from cohortlab.sources.files import read_delimited, read_lines
 
 COLUMNS = {"Student Number": "student", "Course Code": "course", "Mark": "mark"}
@@ -63,6 +64,24 @@ def test_unreadable_lines_are_set_aside(spark, tmp_path):
     }
 
 
+def test_mark_files_are_judged_in_one_pass(spark, tmp_path):
+    """Rows and rejected lines both come from the table of judged lines, not from the files' lines again."""
+    header = ";".join(MARK_FILE_COLUMNS)
+    write(tmp_path, "marks/2011/a.csv", f'{header}\n7;2011;ABC 110;Year;50;60\nx;2011;ABC 110;Year;50;60\n8;"2011\n\n9;;NA;Year;;70\n')
+    write(tmp_path, "plans/2011/a.txt", "\n")
+    write(tmp_path, "students/2011/a.txt", f"{'7':15}\n")
+    extracts = FileExtracts(spark, str(tmp_path))
+    rows = extracts.raw("mark_rows")
+    found = [(r.line_no, r.student_id, r.term, r.course_code, r.final_mark, r.line) for r in rows.orderBy("line_no").collect()]
+    assert found == [(2, 7, 2011, "ABC 110", "60", None), (3, None, 2011, "ABC 110", "60", "x;2011;ABC 110;Year;50;60"), (6, 9, None, None, "70", None)]
+    rejected = extracts.rejected().where("file_name LIKE 'marks%'")
+    assert {(r.line_no, r.line, r.reason) for r in rejected.collect()} == {
+        (3, "x;2011;ABC 110;Year;50;60", "no student number"), (4, '8;"2011', "quotes do not match up")
+    }
+    for part in (rows, extracts.raw("unreadable")):
+        assert all("/stages/mark_file_rows/" in name for name in part.inputFiles())
+
+
 def test_reading_files_joins_no_lines_by_shuffle(spark, tmp_path):
     write(tmp_path, "marks/a.csv", "Student Number;Course Code;Mark\n1;A;5\n")
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
