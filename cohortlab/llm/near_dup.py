@@ -265,6 +265,13 @@ def pairs_in_blocks(blocks: DataFrame, classes: DataFrame) -> DataFrame:
     return rows.repartition("block").sortWithinPartitions("block").mapInArrow(compare, "a long, b long").distinct()
 
 
+def sets_of_repeated(texts: pa.Array) -> Iterator[np.ndarray]:
+    """The shingle set of each text, where many texts are equal: a large group pairs the same few again and again."""
+    found = texts.dictionary_encode()
+    sets = list(shingle_sets(found.dictionary))
+    return (sets[k] for k in found.indices.to_pylist())
+
+
 def texts_by_class(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """One text for each class of the documents named by ``first_id``: ``class``, ``text``."""
 
@@ -287,7 +294,7 @@ def confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFram
         for part in text_slices(batches, "text_a"):
             shared = [
                 (len(common := np.intersect1d(a, b, assume_unique=True)), len(a) + len(b) - len(common))
-                for a, b in zip(shingle_sets(part.column("text_a")), shingle_sets(part.column("text_b")))
+                for a, b in zip(sets_of_repeated(part.column("text_a")), sets_of_repeated(part.column("text_b")))
             ]
             linked = pa.array([100 * both >= THRESHOLD * either for both, either in shared], pa.bool_())
             yield part.select(["a", "b"]).filter(linked)

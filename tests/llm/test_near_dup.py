@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cohortlab.llm import near_dup
@@ -68,6 +69,16 @@ def test_groups_equal_comparing_all_pairs(spark, rows):
     assert kept == {i for i, _, _, keep in got if keep}
 
 
+def test_repeated_texts_are_split_once(monkeypatch):
+    texts, split = pa.array(["a b c d e f", "", "x y", "a b c d e f", "x y", "A b c d e f"] * 3), []
+    want = [s.tolist() for s in near_dup.shingle_sets(texts)]
+    plain = near_dup.shingle_sets
+    monkeypatch.setattr(near_dup, "shingle_sets", lambda some: split.extend(some.to_pylist()) or plain(some))
+    assert [s.tolist() for s in near_dup.sets_of_repeated(texts)] == want
+    assert sorted(split) == ["", "A b c d e f", "a b c d e f", "x y"]
+    assert list(near_dup.sets_of_repeated(texts[:0])) == []
+
+
 def test_rows_without_or_with_shared_ids(spark):
     text = "one two three four five six seven"
     docs = spark.createDataFrame([(3, text), (3, text), (3, "other"), (None, text), (None, ""), (5, text)], "doc_id long, text string")
